@@ -79,3 +79,27 @@ def dense_keys(
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     keyed.count()
     return keyed
+
+
+def competition_rank(df: DataFrame, order: list[Column], name: str, known_rows: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + number of rows strictly before this one in ``order`` (ties share a rank).
+
+    Small inputs take a plain ``rank`` window. Larger ones are range-partitioned
+    on the order -- equal sort keys always land in the same range partition --
+    ranked within each partition and shifted by the row counts of all earlier
+    partitions, so no single task sees every row.
+    """
+    spark = df.sparkSession
+    if known_rows is not None and known_rows <= single_task_limit(spark):
+        return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Fix the sampled range boundaries before counting and ranking against them.
+    staged = staged.checkpoint(eager=True)
+    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.rank().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = staged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_part", "_offset", "_local")

@@ -16,6 +16,7 @@ from jobstar.functions.measures import (
     intensity_level,
     risk_level,
 )
+from jobstar.plans import reports
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
@@ -111,3 +112,97 @@ def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     p = read_postings(spark, data_dir)
     return p.select("record_id", *conform_exprs(), fits_all().alias("fits"))
+
+
+# ---- reports over the fact ---------------------------------------------------------
+def role_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles ranked by mean automation risk, with High Risk share."""
+    return reports.role_exposure(_warehouse(spark, data_dir))
+
+def role_augmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job title, the share of postings AI augments (notable intensity, not High Risk)."""
+    return reports.role_augmentation(_warehouse(spark, data_dir))
+
+def top_exposed_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the five titles with the highest mean risk among titles with 20+ scored facts."""
+    return reports.top_exposed_titles_by_year(_warehouse(spark, data_dir))
+
+def ai_mention_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting year, how many facts mention AI."""
+    return reports.ai_mention_rate_by_year(_warehouse(spark, data_dir))
+
+def industry_stage_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AI intensity per industry and adoption stage."""
+    return reports.industry_stage_intensity(_warehouse(spark, data_dir))
+
+def company_ai_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company: AI mentions, AI-skill demand and active years."""
+    return reports.company_ai_adoption(_warehouse(spark, data_dir))
+
+def company_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies rolled up to their company group."""
+    return reports.company_group_summary(_warehouse(spark, data_dir))
+
+def top_companies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten companies with the most facts per year."""
+    return reports.top_companies_by_year(_warehouse(spark, data_dir))
+
+def salary_change_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean salary change and share of pay cuts per risk band and year."""
+    return reports.salary_change_by_risk_band(_warehouse(spark, data_dir))
+
+def geography_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automation risk and pay per country and region."""
+    return reports.geography_risk(_warehouse(spark, data_dir))
+
+def seniority_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk-band mix and pay per seniority level."""
+    return reports.seniority_risk_profile(_warehouse(spark, data_dir))
+
+def salary_by_intensity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary count, mean and exact lower median per AI intensity band."""
+    return reports.salary_by_intensity_band(_warehouse(spark, data_dir))
+
+def salary_median_by_seniority_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median, minimum and maximum salary per seniority level and year."""
+    return reports.salary_median_by_seniority_year(_warehouse(spark, data_dir))
+
+def approx_salary_quantiles_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate salary quartiles per job title from a quantile sketch."""
+    return reports.approx_salary_quantiles_by_title(_warehouse(spark, data_dir))
+
+def approx_distinct_companies_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct companies and titles per year (HyperLogLog++)."""
+    return reports.approx_distinct_companies_by_year(_warehouse(spark, data_dir))
+
+def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose salary lies beyond three interquartile ranges of their title's quartiles."""
+    return reports.salary_outliers(_warehouse(spark, data_dir))
+
+def intensity_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and pay over intensity level x risk level, with subtotals and total."""
+    return reports.intensity_risk_matrix(_warehouse(spark, data_dir))
+
+def posting_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, AI mention share and pay over the full cube of era, region and industry."""
+    return reports.posting_cube(_warehouse(spark, data_dir))
+
+def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per skill and year: linked facts, share of the year's facts and change from the previous year."""
+    return reports.skill_trend(_warehouse(spark, data_dir))
+
+def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean salary of facts with each skill against those without."""
+    return reports.skill_salary_premium(_warehouse(spark, data_dir))
+
+def risk_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean automation risk of facts with and without each skill."""
+    return reports.risk_by_skill(_warehouse(spark, data_dir))
+
+def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of skills asked for together, with support and lift."""
+    return reports.skill_cooccurrence(_warehouse(spark, data_dir))
+
+def skill_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent skill sets and rules X -> y by support and confidence."""
+    return reports.skill_association_rules(_warehouse(spark, data_dir))
