@@ -16,11 +16,12 @@ from jobstar.functions.measures import (
     intensity_level,
     risk_level,
 )
-from jobstar.plans import reports
+from jobstar.plans import load, quality, reports
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
 from jobstar.sources.postings import read_postings
+from jobstar.session import new_work_dir
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -80,13 +81,17 @@ def bridge_skill_job_posting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- fact and bridge -------------------------------------------------------------
 def fact_job_posting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _warehouse(spark, data_dir).fact_job_posting().select(*FACT_COLUMNS)
+    """The posting fact, checked for unique job ids, written and read back."""
+    return load.written_fact(read_postings(spark, data_dir)).select(*FACT_COLUMNS)
 
 
 def skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled posting-to-skill bridge, written and read back."""
     wh = _warehouse(spark, data_dir)
     facts = wh.fact_job_posting(keep=SKILL_COLUMNS)
-    return wh.skill_bridge(facts)
+    path = new_work_dir(spark, "bridge")
+    wh.skill_bridge(facts).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---- per-posting expressions -----------------------------------------------------
@@ -206,3 +211,100 @@ def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent skill sets and rules X -> y by support and confidence."""
     return reports.skill_association_rules(_warehouse(spark, data_dir))
+
+
+# ---- data quality and reconciliation -----------------------------------------------------
+def rejected_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged postings the fact load drops, with every failed lookup."""
+    return quality.rejected_postings(read_postings(spark, data_dir))
+
+
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: input rows = facts + rejected rows."""
+    return quality.load_reconciliation(_warehouse(spark, data_dir))
+
+
+def source_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: rows staged, loaded, rejected and missing an id."""
+    return quality.source_file_audit(_warehouse(spark, data_dir))
+
+
+def rejects_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per ingestion day and failed lookup."""
+    return quality.rejects_by_day(read_postings(spark, data_dir))
+
+
+def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting year, rows staged 180+ days after the year ended."""
+    return quality.late_postings(read_postings(spark, data_dir))
+
+
+def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged text longer than the warehouse column that holds it."""
+    return quality.check_lengths(read_postings(spark, data_dir))
+
+
+def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged years and measures the warehouse types cannot hold."""
+    return quality.check_ranges(read_postings(spark, data_dir))
+
+
+def check_job_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job ids shared by several staged rows under the collation."""
+    return quality.check_job_id_unique(_warehouse(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw spellings merged into each dimension value."""
+    return quality.spelling_variants(read_postings(spark, data_dir))
+
+
+def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged column: rows, NULLs, distinct values and extremes."""
+    return quality.input_profile(read_postings(spark, data_dir))
+
+
+def new_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each dimension value first appeared in the staged postings."""
+    return quality.new_dimension_members(read_postings(spark, data_dir))
+
+
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared constraint of the twelve tables, as violations."""
+    return quality.constraint_report(load.Build(read_postings(spark, data_dir)))
+
+
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL primary keys in the twelve tables."""
+    return quality.check_primary_keys(load.Build(read_postings(spark, data_dir)))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in columns declared NOT NULL."""
+    return quality.check_not_null(load.Build(read_postings(spark, data_dir)))
+
+
+def fact_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and bridge keys that resolve to no dimension row."""
+    return quality.fact_key_integrity(load.Build(read_postings(spark, data_dir)))
+
+
+def dimension_key_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ranked dimension's keys run densely 1..N."""
+    return quality.dimension_key_density(load.Build(read_postings(spark, data_dir)))
+
+
+# ---- loads and exports ---------------------------------------------------------------------
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked, all-or-nothing load of the twelve tables, with row counts."""
+    return load.warehouse_load(read_postings(spark, data_dir))
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the twelve tables to CSV and prove they read back unchanged."""
+    return load.csv_round_trip(read_postings(spark, data_dir))
+
+
+def fact_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact written partitioned by posting year, with each partition's rows and key range."""
+    return load.fact_by_year_partitions(read_postings(spark, data_dir))
