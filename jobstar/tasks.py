@@ -20,7 +20,8 @@ from jobstar.plans import load, quality, reports
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
-from jobstar.sources.postings import read_postings
+from jobstar.sources import posting_files
+from jobstar.sources.postings import read_lines, read_postings
 from jobstar.session import new_work_dir
 
 
@@ -308,3 +309,31 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact written partitioned by posting year, with each partition's rows and key range."""
     return load.fact_by_year_partitions(read_postings(spark, data_dir))
+
+
+# ---- delivered CSV files ------------------------------------------------------------------------
+def ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, typed postings from the delivered CSV lines, written and read back."""
+    work = new_work_dir(spark, "ingest")
+    table, quarantine = f"{work}/postings", f"{work}/quarantine"
+    posting_files.ingest(read_lines(spark, data_dir), table, quarantine)
+    return spark.read.parquet(table)
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of the file ingest: failing lines with the first rule they break."""
+    work = new_work_dir(spark, "ingest")
+    table, quarantine = f"{work}/postings", f"{work}/quarantine"
+    posting_files.ingest(read_lines(spark, data_dir), table, quarantine)
+    return spark.read.parquet(quarantine)
+
+
+def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines read, accepted, quarantined, blank, and the header verdict."""
+    lines = read_lines(spark, data_dir)
+    return posting_files.file_report(lines, posting_files.parsed_lines(lines))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files whose data lines repeat another file's exactly."""
+    return posting_files.redelivered(read_lines(spark, data_dir))
