@@ -16,12 +16,13 @@ from jobstar.functions.measures import (
     intensity_level,
     risk_level,
 )
+from jobstar.operators import revisions as rev
 from jobstar.plans import load, quality, reports
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
 from jobstar.sources import posting_files
-from jobstar.sources.postings import read_lines, read_postings
+from jobstar.sources.postings import read_lines, read_postings, read_revisions
 from jobstar.session import new_work_dir
 
 
@@ -337,3 +338,43 @@ def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files whose data lines repeat another file's exactly."""
     return posting_files.redelivered(read_lines(spark, data_dir))
+
+
+# ---- revision feed -------------------------------------------------------------------------------
+SNAPSHOT_AS_OF = "2020-01-01 00:00:00"
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current posting set after merging the revision feed, written as a table."""
+    cur = rev.current_postings(read_postings(spark, data_dir), read_revisions(spark, data_dir))
+    return _written(cur, "current_postings")
+
+
+def posting_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """The posting set as it stood at ``as_of`` (UTC), written as its own table."""
+    moment = F.to_timestamp(F.lit(as_of))
+    cur = rev.current_postings(read_postings(spark, data_dir), read_revisions(spark, data_dir), as_of=moment)
+    return _written(cur, "snapshot")
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each posting with validity intervals."""
+    return rev.history(read_postings(spark, data_dir), read_revisions(spark, data_dir))
+
+
+def revision_activity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts, deletes and postings touched per ISO week of the change feed."""
+    return rev.activity_by_week(read_revisions(spark, data_dir))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the whole warehouse from the postings current after the revision feed."""
+    current = apply_posting_revisions(spark, data_dir).drop("changed_at")
+    return load.warehouse_load(current)
