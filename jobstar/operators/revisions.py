@@ -30,9 +30,9 @@ def unique_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.dropDuplicates(["revision_id"])
 
 
-def events(postings: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Staged rows and de-duplicated revisions as one event table with order fields."""
-    staged = postings.select(
+def posting_events(postings: DataFrame) -> DataFrame:
+    """Staged rows as events: an upsert at ``ingested_at``."""
+    return postings.select(
         "job_id", *VALUE_COLUMNS,
         F.lit("upsert").alias("op"),
         F.col("ingested_at").alias("_t"),
@@ -40,7 +40,11 @@ def events(postings: DataFrame, revisions: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("_rid"),
         F.col("record_id").alias("_rec"),
     )
-    revs = unique_revisions(revisions).select(
+
+
+def revision_events(revisions: DataFrame) -> DataFrame:
+    """De-duplicated revisions as events at ``scraped_at``."""
+    return unique_revisions(revisions).select(
         "job_id", *VALUE_COLUMNS,
         "op",
         F.col("scraped_at").alias("_t"),
@@ -48,7 +52,11 @@ def events(postings: DataFrame, revisions: DataFrame) -> DataFrame:
         F.col("revision_id").alias("_rid"),
         F.lit(None).cast("long").alias("_rec"),
     )
-    return staged.unionByName(revs)
+
+
+def events(postings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Staged rows and de-duplicated revisions as one event table with order fields."""
+    return posting_events(postings).unionByName(revision_events(revisions))
 
 
 def _latest(ev: DataFrame) -> DataFrame:
@@ -59,6 +67,21 @@ def _latest(ev: DataFrame) -> DataFrame:
     return exact.groupBy(text_key("job_id").alias("_k")).agg(F.max("_e").alias("_e")).select("_e.*")
 
 
+def latest_events(ev: DataFrame) -> DataFrame:
+    """Per posting its last event, deletes kept as tombstones; events without a job id pass through.
+
+    The result is itself an event table, so merging more events into it later
+    gives the same answer as merging everything at once.
+    """
+    keyed = _latest(ev.where(F.col("job_id").isNotNull()))
+    return keyed.unionByName(ev.where(F.col("job_id").isNull()).select(*keyed.columns))
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The current postings of an event state: every event but deletes, with its time."""
+    return state.where(F.col("op") != "delete").select("job_id", *VALUE_COLUMNS, F.col("_t").alias("changed_at"))
+
+
 def current_postings(postings: DataFrame, revisions: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The posting set after applying every event (or every event at or before ``as_of``).
 

@@ -23,7 +23,8 @@ from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
 from jobstar.sources import posting_files
 from jobstar.sources.postings import read_lines, read_postings, read_revisions
-from jobstar.session import new_work_dir
+from jobstar.session import new_work_dir, table_path
+from jobstar.streaming import jobs as streams
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -378,3 +379,38 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse from the postings current after the revision feed."""
     current = apply_posting_revisions(spark, data_dir).drop("changed_at")
     return load.warehouse_load(current)
+
+
+# ---- streams -----------------------------------------------------------------------------------
+def stream_revision_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed as a stream, each revision passed on once."""
+    work = new_work_dir(spark, "revision_dedup")
+    return streams.revision_dedup(spark, table_path(data_dir, "posting_revisions"), f"{work}/feed", f"{work}/checkpoint")
+
+
+def stream_posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current posting set kept up to date from the revision stream."""
+    work = new_work_dir(spark, "revision_merge")
+    return streams.posting_revisions_merge(
+        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/state", f"{work}/checkpoint"
+    )
+
+
+def stream_ingest_volume_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged postings per UTC ingestion day, as a streaming aggregation."""
+    work = new_work_dir(spark, "volume_by_day")
+    return streams.ingest_volume_by_day(spark, table_path(data_dir, "job_postings"), f"{work}/days", f"{work}/checkpoint")
+
+
+def stream_first_seen_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrival and copy count of each job id, as streaming state."""
+    work = new_work_dir(spark, "first_seen")
+    return streams.first_seen_postings(spark, table_path(data_dir, "job_postings"), f"{work}/ids", f"{work}/checkpoint")
+
+
+def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files ingested as a file stream into postings and quarantine."""
+    work = new_work_dir(spark, "file_stream")
+    return streams.ingest_posting_files(
+        spark, table_path(data_dir, "posting_lines"), f"{work}/postings", f"{work}/quarantine", f"{work}/checkpoint"
+    )
