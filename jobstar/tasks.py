@@ -17,7 +17,7 @@ from jobstar.functions.measures import (
     risk_level,
 )
 from jobstar.operators import revisions as rev
-from jobstar.plans import load, quality, reports
+from jobstar.plans import load, models, quality, reports
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
@@ -414,3 +414,24 @@ def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.ingest_posting_files(
         spark, table_path(data_dir, "posting_lines"), f"{work}/postings", f"{work}/quarantine", f"{work}/checkpoint"
     )
+
+
+# ---- models --------------------------------------------------------------------------------------
+def salary_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out salary predictions of a model trained on the other facts."""
+    return models.salary_model(_warehouse(spark, data_dir))
+
+
+def automation_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out risk-band predictions of a classifier trained on the other facts."""
+    return models.automation_risk_classifier(_warehouse(spark, data_dir))
+
+
+def posting_skill_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings segmented into k-means clusters of skill profiles."""
+    return models.posting_skill_clusters(_warehouse(spark, data_dir))
+
+
+def ai_mention_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry, the forecast AI-mention share for the next year."""
+    return models.ai_mention_forecast(_warehouse(spark, data_dir))
