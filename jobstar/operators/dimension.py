@@ -59,7 +59,8 @@ def ranked_dimension(source: DataFrame, columns: list[str], key: str) -> RankedD
     # Groups never outnumber spellings, so the spelling count bounds the numbering input.
     numbered = dense_keys(groups, [F.col(k).asc_nulls_first() for k in kcols], key, known_rows=spelling_count)
     keyed_spellings = spellings.select(*columns, *[text_key(c).alias(k) for c, k in zip(columns, kcols)])
-    mapping = lookup(keyed_spellings, numbered.select(key, *kcols), kcols, spelling_count).select(*columns, key)
+    # NULL is a value of its own here: its spelling must find its key.
+    mapping = lookup(keyed_spellings, numbered.select(key, *kcols), kcols, spelling_count, null_safe=True).select(*columns, key)
     # A reliable checkpoint fixes the keys and leaves later plans a small leaf to read.
     mapping = mapping.checkpoint(eager=True)
     spellings.unpersist()

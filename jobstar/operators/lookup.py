@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,18 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_ROWS
 
 
-def lookup(facts: DataFrame, mapping: DataFrame, on: list[str], mapping_rows: int, how: str = "inner") -> DataFrame:
-    """Equi-join ``facts`` to a value->key map on ``on``; NULL never matches.
+def lookup(
+    facts: DataFrame, mapping: DataFrame, on: list[str], mapping_rows: int, how: str = "inner", null_safe: bool = False
+) -> DataFrame:
+    """Equi-join ``facts`` to a value->key map on ``on``; NULL matches NULL only with ``null_safe``.
 
     ``mapping_rows`` is the map's known row count: the map is broadcast when
     it is at most the configured limit, else both sides are shuffled.
     """
     side = F.broadcast(mapping) if mapping_rows <= broadcast_limit(facts) else mapping
-    return facts.join(side, on, how)
+    if not null_safe:
+        return facts.join(side, on, how)
+    left, right = facts.alias("_l"), side.alias("_r")
+    cond = reduce(lambda a, b: a & b, [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in on])
+    rest = [F.col(f"_r.{c}") for c in mapping.columns if c not in on]
+    return left.join(right, cond, how).select(*[F.col(f"_l.{c}") for c in facts.columns], *rest)
