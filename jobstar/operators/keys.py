@@ -51,8 +51,11 @@ def dense_keys(
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The range partitioner samples its input before the shuffle reads it;
+    # keeping the input avoids computing its upstream joins twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     staged = (
-        df.repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -60,6 +63,7 @@ def dense_keys(
     # Persisting first lets the checkpoint write reuse the computed rows.
     tagged = staged.checkpoint(eager=True)
     staged.unpersist()
+    source.unpersist()
     part = F.shiftright(F.col("_pos"), _POS_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base")
