@@ -1,21 +1,20 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Reference SQL (DuckDB dialect) stating what many jobs return.
 
 Each ``sql/<job>.sql`` file computes one job's result directly from the
 staged tables (``job_postings``, ``posting_revisions``), registered under
-their names. Statements may read ``facts``: the fact rows without
-dimension keys, defined once in ``sql/_facts.sql``. Tests run these on
-DuckDB and compare with the Spark jobs.
+their names. Statements may read the shared definitions: ``facts`` (fact
+rows without dimension keys, ``sql/_facts.sql``) and the ranked dimensions
+and keyed ``fact`` of ``sql/_warehouse.sql``. Tests run these on DuckDB and
+compare with the Spark jobs.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-FACTS_VIEW = "_facts"
-
 
 def _read(name: str) -> str:
-    return resources.files("jobstar.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files("jobstar.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
 def available() -> list[str]:
@@ -23,12 +22,14 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
 def statement(name: str) -> str:
-    """The complete statement for job ``name``, with the ``facts`` rows defined inline when used."""
-    body = _read(name).strip().rstrip(";")
-    if "facts" not in body.replace("_facts", ""):
-        return body
-    facts = _read(FACTS_VIEW).strip().rstrip(";")
+    """The complete statement for job ``name``, with the shared definitions it may use placed in front."""
+    body = _read(name)
+    shared = f"facts AS ({_strip_comments(_read('_facts'))}), {_strip_comments(_read('_warehouse'))}"
     if body.upper().startswith("WITH "):
-        return f"WITH facts AS ({facts}), {body[5:]}"
-    return f"WITH facts AS ({facts}) {body}"
+        return f"WITH {shared}, {body[5:]}"
+    return f"WITH {shared} {body}"

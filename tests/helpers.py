@@ -15,7 +15,7 @@ def _value(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (float, Decimal)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return str(v.tz_convert(None) if v.tzinfo else v)
     if isinstance(v, (datetime.datetime, datetime.date)):
@@ -30,7 +30,27 @@ def _value(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    # Floats sort coarsely so that last-digit differences cannot reorder rows.
+    return tuple((x is None, f"{x:.4e}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows(df: pd.DataFrame) -> list[tuple]:
-    """Rows as sorted tuples of normalised values: floats to 6 places, times as naive UTC text."""
+    """Rows as sorted tuples of normalised values: decimals as floats, times as naive UTC text."""
     out = [tuple(_value(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-7) -> bool:
+    """Multiset equality of two results; floats compare with a relative tolerance."""
+    a, b = rows(got), rows(expected)
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=rel):
+                    return False
+            elif x != y:
+                return False
+    return True

@@ -8,7 +8,7 @@ import pytest
 from jobstar import tasks
 from jobstar.plans import reference_sql
 
-from helpers import rows
+from helpers import same_rows
 
 TABLES = ["job_postings", "posting_revisions", "posting_lines"]
 
@@ -27,4 +27,4 @@ def test_job_matches_reference_sql(spark, duck, sf001, name):
     expected = duck.execute(reference_sql.statement(name)).df()
     got = getattr(tasks, name)(spark, sf001).toPandas()
     assert list(got.columns) == list(expected.columns)
-    assert rows(got) == rows(expected)
+    assert same_rows(got, expected)
