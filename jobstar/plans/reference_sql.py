@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` file computes one job's result directly from the
 staged tables (``job_postings``, ``posting_revisions``), registered under
 their names. Statements may read the shared definitions: ``facts`` (fact
-rows without dimension keys, ``sql/_facts.sql``) and the ranked dimensions
+rows without dimension keys, ``sql/_facts.sql``), ``events`` (staged rows
+and revisions in one table, ``sql/_events.sql``) and the ranked dimensions
 and keyed ``fact`` of ``sql/_warehouse.sql``. Tests run these on DuckDB and
 compare with the Spark jobs.
 """
@@ -29,7 +30,10 @@ def _strip_comments(sql: str) -> str:
 def statement(name: str) -> str:
     """The complete statement for job ``name``, with the shared definitions it may use placed in front."""
     body = _read(name)
-    shared = f"facts AS ({_strip_comments(_read('_facts'))}), {_strip_comments(_read('_warehouse'))}"
+    shared = (
+        f"facts AS ({_strip_comments(_read('_facts'))}), events AS ({_strip_comments(_read('_events'))}), "
+        f"{_strip_comments(_read('_warehouse'))}"
+    )
     if body.upper().startswith("WITH "):
         return f"WITH {shared}, {body[5:]}"
     return f"WITH {shared} {body}"

@@ -34,8 +34,10 @@ def share(cond: Column) -> Column:
 
 
 def mean(col: str | Column) -> Column:
+    """Mean as a double. Decimals are averaged as doubles: a decimal average keeps
+    only four more places than its input, which loses digits for 2-place scores."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c).cast("double")
+    return F.avg(c.cast("double"))
 
 
 def label(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
