@@ -25,7 +25,7 @@ from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
 # One RFC 4180 field: quoted (doubled quotes inside) or unquoted without quotes or commas.
 FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
-EACH_FIELD = rf"(?:^|,)({FIELD})"
+EACH_FIELD = rf",({FIELD})"
 
 BOM = "\ufeff"  # byte-order mark some exports start with
 PLAIN_INT = r"^[+-]?[0-9]+$"
@@ -38,8 +38,13 @@ REJECT_REASONS = ["header", "quote", "field_count", "bad_number", "missing_year"
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a well-formed line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(EACH_FIELD), 1)
+    """The raw fields of a well-formed line, quotes still on.
+
+    A comma is put in front of the line so that every field, the first
+    included, is found as "comma, field": no match is ever empty, so a
+    leading or doubled empty field cannot be skipped.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(EACH_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

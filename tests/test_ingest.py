@@ -35,7 +35,7 @@ def test_rules_in_order(spark):
             'JP-9,2016,"unclosed,Tech' + ",site",
         ],
         "b.csv": [HEADER.replace(",industry,", ",sector,"), GOOD],
-        "c.csv": [HEADER, GOOD, GOOD.replace(",0.5,52300,", ",0.5,,")],
+        "c.csv": [HEADER, GOOD, GOOD.replace(",0.5,52300,", ",0.5,,"), GOOD.replace("JP-1", "")],
     }
     lines = lines_df(spark, files)
     parsed = posting_files.parsed_lines(lines)
@@ -49,13 +49,14 @@ def test_rules_in_order(spark):
         ("b.csv", 2): "header",
     }
     ok = {(r["file_name"], r["line_no"]): r for r in posting_files.accepted(parsed).collect()}
-    assert set(ok) == {("a.csv", 2), ("c.csv", 2), ("c.csv", 3)}
+    assert set(ok) == {("a.csv", 2), ("c.csv", 2), ("c.csv", 3), ("c.csv", 4)}
+    assert ok[("c.csv", 4)]["job_id"] is None
     row = ok[("a.csv", 2)]
     assert row["company_name"] == 'Diaz, Lee "and" Co'
     assert row["posting_year"] == 2016 and row["skill_reinforcement_learning"] == 1
     assert ok[("c.csv", 3)]["salary_usd"] is None
     report = {r["file_name"]: tuple(r)[1:] for r in posting_files.file_report(lines, parsed).collect()}
-    assert report == {"a.csv": (8, 1, 1, 5, True), "b.csv": (2, 0, 0, 1, False), "c.csv": (3, 0, 2, 0, True)}
+    assert report == {"a.csv": (8, 1, 1, 5, True), "b.csv": (2, 0, 0, 1, False), "c.csv": (4, 0, 3, 0, True)}
 
 
 def test_rerun_adds_nothing_and_retry_copy_is_its_own_file(spark, tmp_path):
