@@ -6,6 +6,8 @@ import csv
 import re
 from decimal import Decimal, InvalidOperation
 
+import pytest
+
 from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
 from jobstar.sources import posting_files
 from jobstar.sources.postings import read_lines
@@ -52,15 +54,19 @@ def verdict(header: list[str] | None, line: str):
     return None, row
 
 
-def test_ingest_matches_python_csv(spark, sf001):
-    lines = read_lines(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_ingest_matches_python_csv(spark, data_root, folder):
+    path = data_root / folder
+    if not path.exists():
+        pytest.skip(f"no {folder} tables")
+    lines = read_lines(spark, str(path))
     by_file = {}
     for r in lines.collect():
         by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
     expected_rejects, expected_rows = {}, {}
     for name, numbered in by_file.items():
         head = numbered.get(1)
-        header = None if head is None else [h.lower() for h in next(csv.reader([head.lstrip("﻿")]))]
+        header = None if head is None else [h.lower() for h in next(csv.reader([head.lstrip("\ufeff")]))]
         for no, text in numbered.items():
             if no == 1 or text == "":
                 continue
