@@ -93,3 +93,24 @@ def test_distributed_paths_give_the_same_keys(spark):
         spark.conf.unset("spark.jobstar.keys.singleTaskRows")
         spark.conf.unset("spark.jobstar.lookup.broadcastRows")
     assert got == expected
+
+
+def test_every_violation_kind_is_reported_and_blocks_the_load(spark, tmp_path):
+    from jobstar.plans.load import warehouse_load
+
+    base = ("Kenya", "Africa", "Solo", "Tech", "Clerk", "Junior", "Growing", "1", D("0.5"), D("100"), D("1"), D("0.5"))
+    # Made-up rows, each breaking one declared constraint.
+    rows = [
+        ("dup", 2020, *base),
+        ("DUP ", 2021, *base),  # the same job id under the collation
+        ("big", 2020, *base[:9], D("3000000000"), D("1"), D("0.5")),  # salary beyond a 32-bit int
+        ("long", 2020, "Kenya", "Africa", "Solo", "Tech", "T" * 120, *base[5:]),  # title wider than 100
+    ]
+    build = Build(staged(spark, rows, {}))
+    found = {(r["table_name"], r["check"], r["column_names"]) for r in build.violations().collect()}
+    assert ("Fact_JobPosting", "unique_job_id", "job_id") in found
+    assert ("Fact_JobPosting", "range", "salary_usd") in found
+    assert ("Dim_JobTitle", "length", "job_title") in found
+    with pytest.raises(ValueError):
+        warehouse_load(staged(spark, rows, {}), str(tmp_path / "wh"))
+    assert not (tmp_path / "wh").exists() or not any((tmp_path / "wh").glob("load-*"))
