@@ -42,9 +42,13 @@ def posting_events(postings: DataFrame) -> DataFrame:
     )
 
 
-def revision_events(revisions: DataFrame) -> DataFrame:
-    """De-duplicated revisions as events at ``scraped_at``."""
-    return unique_revisions(revisions).select(
+def revision_events(revisions: DataFrame, dedup: bool = True) -> DataFrame:
+    """Revisions as events at ``scraped_at``, re-deliveries dropped unless ``dedup`` is off.
+
+    Merging by ``max`` is idempotent, so a merge may skip the de-duplication.
+    """
+    source = unique_revisions(revisions) if dedup else revisions
+    return source.select(
         "job_id", *VALUE_COLUMNS,
         "op",
         F.col("scraped_at").alias("_t"),
@@ -59,11 +63,20 @@ def events(postings: DataFrame, revisions: DataFrame) -> DataFrame:
     return posting_events(postings).unionByName(revision_events(revisions))
 
 
+def event_payload() -> Column:
+    """An event as one struct whose ordering is the event order."""
+    return F.struct(*[F.col(c) for c in ORDER_FIELDS], "op", "job_id", *VALUE_COLUMNS)
+
+
+def last_event_per_id(ev: DataFrame) -> DataFrame:
+    """Per exact job id, its last event as the struct ``_e`` (a map-side combined ``max``)."""
+    return ev.groupBy("job_id").agg(F.max(event_payload()).alias("_e"))
+
+
 def _latest(ev: DataFrame) -> DataFrame:
     """Per posting, the last event in event order (two steps: exact id, then collated id)."""
-    payload = F.struct(*[F.col(c) for c in ORDER_FIELDS], "op", "job_id", *VALUE_COLUMNS)
     # Exact spellings first: a hash aggregate, combined map-side.
-    exact = ev.groupBy("job_id").agg(F.max(payload).alias("_e"))
+    exact = last_event_per_id(ev)
     return exact.groupBy(text_key("job_id").alias("_k")).agg(F.max("_e").alias("_e")).select("_e.*")
 
 

@@ -8,8 +8,8 @@ writes to Parquet sinks that are safe to replay:
   after a failure, so a batch's output is written exactly once;
 * an *update changelog* for aggregations: each batch appends the groups it
   changed, and readers keep the latest version of every group;
-* a versioned state table for the revision merge, published through a
-  pointer only after the new version is fully written.
+* state kept by the stream itself (deduplicated ids, aggregates), saved
+  in the checkpoint with the progress.
 
 Jobs run with ``availableNow``: they process everything present and stop,
 which is how a scheduled incremental job runs; the same code runs
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +29,6 @@ from jobstar.operators import revisions as rev
 from jobstar.plans.quality import is_late
 from jobstar.sources import posting_files
 
-POINTER = "_current"
-
-
 def stream_of(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream over a Parquet table, with the schema taken from the table.
 
@@ -84,47 +80,22 @@ def revision_dedup(spark: SparkSession, revisions_path: str, sink: str, checkpoi
     return spark.read.parquet(sink).drop("batch")
 
 
-def _publish(spark: SparkSession, base: str, path: str) -> None:
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").text(f"{base}/{POINTER}")
-
-
-def _current(spark: SparkSession, base: str) -> str | None:
-    try:
-        return spark.read.text(f"{base}/{POINTER}").first()[0]
-    except AnalysisException as exc:
-        # No pointer yet: the job has never run against this state folder.
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-
-
-def posting_revisions_merge(spark: SparkSession, postings: DataFrame, revisions_path: str, state: str, checkpoint: str) -> DataFrame:
+def posting_revisions_merge(spark: SparkSession, postings: DataFrame, revisions_path: str, sink: str, checkpoint: str) -> DataFrame:
     """Keep the current postings up to date from the revision stream.
 
-    The state holds, per posting, its latest event (deletes kept as
-    tombstones) with the event's order fields, so merging a batch is the same
-    associative ``max`` as the batch merge: late or repeated revisions can
-    never override newer state. Each batch writes a new state version and
-    then moves the pointer; a replayed batch rebuilds the same version.
+    The stream keeps, per exact job id, the latest revision event as
+    streaming state (a ``max`` over the ordered event struct), and each batch
+    appends only the ids it changed to an update changelog. Reading combines
+    the staged postings with the newest changelog entry per id under the same
+    ``max``, per collated id. ``max`` is associative and idempotent, so late
+    revisions never override newer events, and a re-delivered or replayed
+    revision has no further effect.
     """
-    if _current(spark, state) is None:
-        initial = rev.latest_events(rev.posting_events(postings))
-        path = f"{state}/v=-1"
-        initial.write.mode("overwrite").parquet(path)
-        _publish(spark, state, path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = _current(spark, state)
-        target = f"{state}/v={batch_id}"
-        if current == target:
-            return
-        known = spark.read.parquet(current)
-        merged = rev.latest_events(known.unionByName(rev.revision_events(batch)))
-        merged.write.mode("overwrite").parquet(target)
-        _publish(spark, state, target)
-
-    run(stream_of(spark, revisions_path), merge, checkpoint)
-    return rev.visible(spark.read.parquet(_current(spark, state)))
+    events = rev.revision_events(stream_of(spark, revisions_path), dedup=False)
+    run(rev.last_event_per_id(events), lambda df, bid: write_batch(df, sink, bid), checkpoint, mode="update")
+    changes = latest_per_key(spark.read.parquet(sink), ["job_id"]).select("_e.*")
+    state = rev.latest_events(rev.posting_events(postings).unionByName(changes.select(*rev.posting_events(postings).columns)))
+    return rev.visible(state)
 
 
 # ---- staged postings ----------------------------------------------------------------------------

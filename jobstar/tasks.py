@@ -392,7 +392,7 @@ def stream_posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current posting set kept up to date from the revision stream."""
     work = new_work_dir(spark, "revision_merge")
     return streams.posting_revisions_merge(
-        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/state", f"{work}/checkpoint"
+        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/changes", f"{work}/checkpoint"
     )
 
 

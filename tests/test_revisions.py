@@ -117,3 +117,14 @@ def test_first_seen_and_volume_streams(spark, tmp_path):
     assert {(r["record_id"], r["job_id"], r["copies"]) for r in first.collect()} == {(2, "x ", 2), (4, "Y", 1)}
     days = streams.ingest_volume_by_day(spark, str(src / "*"), str(tmp_path / "days"), str(tmp_path / "c2"))
     assert {(str(r["day"]), r["postings"], r["missing_id"]) for r in days.collect()} == {("2024-01-04", 1, 0), ("2024-01-02", 3, 1)}
+
+
+def test_stream_merge_equals_batch_on_sample_tables(spark, sf001):
+    from jobstar import tasks
+
+    from helpers import same_rows
+
+    batch = tasks.apply_posting_revisions(spark, sf001).toPandas()
+    stream = tasks.stream_posting_revisions(spark, sf001).toPandas()
+    assert list(stream.columns) == list(batch.columns)
+    assert same_rows(stream, batch)
