@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstar.functions.text import text_key
-from jobstar.operators.keys import dense_keys
+from jobstar.operators.keys import dense_keys, written
 from jobstar.operators.lookup import lookup
 
 
@@ -61,8 +61,8 @@ def ranked_dimension(source: DataFrame, columns: list[str], key: str) -> RankedD
     keyed_spellings = spellings.select(*columns, *[text_key(c).alias(k) for c, k in zip(columns, kcols)])
     # NULL is a value of its own here: its spelling must find its key.
     mapping = lookup(keyed_spellings, numbered.select(key, *kcols), kcols, spelling_count, null_safe=True).select(*columns, key)
-    # A reliable checkpoint fixes the keys and leaves later plans a small leaf to read.
-    mapping = mapping.checkpoint(eager=True)
+    # Writing the map fixes the keys and leaves later plans a small leaf to read.
+    mapping = written(mapping, "dimension")
     spellings.unpersist()
     # Every spelling keeps the smallest tuple of its group, so the rows come from the map.
     smallest = F.min(F.struct(*columns)).alias("_s")

@@ -2,19 +2,19 @@
 
 A global ``row_number()`` moves every row into one task. Instead the rows are
 range-partitioned and sorted on the order, each row gets its position inside
-its partition, the result is checkpointed (so range boundaries and positions
-are fixed even if a task is retried on another executor), and a running sum
+its partition, the result is written to the shared work folder (so range
+boundaries and positions are fixed even if a task is retried on another
+executor), and a running sum
 of the per-partition counts -- one row per partition, so its size is bounded
 by the partition count -- gives each partition's offset.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstar.session import ensure_checkpoint_dir
+from jobstar.session import new_work_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -32,16 +32,15 @@ def dense_keys(
     order: list[Column],
     key: str,
     partitions: int | None = None,
-    materialize: bool = True,
     known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows 1..N by ``order``.
 
     When the caller has counted the rows (``known_rows``) and they fit one
     task, a plain ``row_number`` over the total order is exact, repeatable
-    and needs no materialisation. Otherwise positions are checkpointed; with
-    ``materialize`` the keyed result is also cached, so later plans read it
-    instead of re-deriving the offsets.
+    and needs no materialisation. Otherwise the positioned rows are written
+    once and the keys are derived from that table: reading the result twice
+    gives the same keys, and nothing is cached in executor memory.
 
     ``order`` must be a total order for the result to be repeatable; rows that
     tie get consecutive keys in an unspecified order.
@@ -49,21 +48,16 @@ def dense_keys(
     spark = df.sparkSession
     if known_rows is not None and known_rows <= single_task_limit(spark):
         return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The range partitioner samples its input before the shuffle reads it;
-    # keeping the input avoids computing its upstream joins twice.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     staged = (
-        source.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Persisting first lets the checkpoint write reuse the computed rows.
-    tagged = staged.checkpoint(eager=True)
-    staged.unpersist()
-    source.unpersist()
+    # Writing the positioned rows fixes the sampled range boundaries and the
+    # positions: everything below reads the written table, so a retried task
+    # on another executor sees the same rows.
+    tagged = written(staged, "keys")
     part = F.shiftright(F.col("_pos"), _POS_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_base")
@@ -74,15 +68,16 @@ def dense_keys(
         "_part", "_base", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset")
     )
     out = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    keyed = out.withColumn(
+    return out.withColumn(
         key, (F.col("_offset") + (F.col("_pos") - F.col("_base")) + F.lit(1)).cast("long")
     ).drop("_pos", "_part", "_base", "_offset")
-    if not materialize:
-        return keyed
-    # Derived only from checkpointed rows, so a lost cached block recomputes identically.
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    keyed.count()
-    return keyed
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder beside the checkpoints and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def competition_rank(df: DataFrame, order: list[Column], name: str, known_rows: int | None = None) -> DataFrame:
@@ -96,11 +91,10 @@ def competition_rank(df: DataFrame, order: list[Column], name: str, known_rows:
     spark = df.sparkSession
     if known_rows is not None and known_rows <= single_task_limit(spark):
         return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
-    ensure_checkpoint_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     # Fix the sampled range boundaries before counting and ranking against them.
-    staged = staged.checkpoint(eager=True)
+    staged = written(staged, "ranks")
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

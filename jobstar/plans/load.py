@@ -29,7 +29,7 @@ POINTER = "_current"
 class Build:
     """All twelve warehouse tables for one staged postings DataFrame, not yet written.
 
-    The numbered facts are computed once (their numbering is checkpointed),
+    The numbered facts are computed once (their numbering reads a written table),
     and the bridge is derived from the same rows, so ``Job_Key`` agrees.
     ``fact_raw`` keeps each fact's unrounded measures for the range check.
     """

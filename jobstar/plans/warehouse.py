@@ -1,7 +1,7 @@
 """The star-schema load: ten dimensions, the posting fact and the skill bridge.
 
 ``Warehouse`` wraps one staged postings DataFrame and builds each table on
-demand, once. Ranked dimensions are materialised (checkpointed) when first
+demand, once. Ranked dimensions are materialised (written once) when first
 used, because their keys depend on the full set of values and every later
 lookup must see the same keys.
 
@@ -234,7 +234,7 @@ class Warehouse:
     def numbered_facts(self, keep: list[str] | None = None) -> DataFrame:
         """All fact columns with ``Job_Key`` 1..N: by job_id (NULL first), then the other columns.
 
-        The result is checkpointed by the numbering, so it can be read twice.
+        The numbering reads a table it wrote, so the result can be read twice.
         """
         keep = list(keep or [])
         tiebreak = ["record_id"] if "record_id" in self.postings.columns else []
