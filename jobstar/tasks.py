@@ -38,42 +38,52 @@ def raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per posting year with its AI era; the key is the year minus 2010."""
     return _warehouse(spark, data_dir).dim_year()
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (country, region) pairs under the collation, keyed 1..N in collation order, NULL first."""
     return _warehouse(spark, data_dir).dim_geography()
 
 
 def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct companies under the collation, keyed in collation order, with the company group (first word)."""
     return _warehouse(spark, data_dir).dim_company()
 
 
 def dim_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct industries under the collation, keyed in collation order."""
     return _warehouse(spark, data_dir).dim_industry()
 
 
 def dim_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct job titles under the collation, keyed in collation order."""
     return _warehouse(spark, data_dir).dim_job_title()
 
 
 def dim_seniority_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct seniority levels under the collation, keyed alphabetically."""
     return _warehouse(spark, data_dir).dim_seniority_level()
 
 
 def dim_industry_ai(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three seeded adoption stages."""
     return _warehouse(spark, data_dir).dim_industry_ai()
 
 
 def dim_job_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three seeded displacement risk levels."""
     return _warehouse(spark, data_dir).dim_job_displacement()
 
 
 def dim_ai_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three seeded AI intensity levels (keys not in intensity order)."""
     return _warehouse(spark, data_dir).dim_ai_level()
 
 
 def dim_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eighteen seeded skills, ten core and eight AI."""
     return _warehouse(spark, data_dir).dim_skill()
 
 
@@ -99,16 +109,19 @@ def skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- per-posting expressions -----------------------------------------------------
 def ai_mentioned_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged posting's free-text AI flag normalised to 0 or 1."""
     p = read_postings(spark, data_dir)
     return p.select("record_id", "ai_mentioned", flag_expr("ai_mentioned").alias("flag"))
 
 
 def intensity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged posting's intensity band, on the score rounded to two places."""
     p = read_postings(spark, data_dir)
     return p.select("record_id", "ai_intensity_score", intensity_level("ai_intensity_score").alias("ai_intensity_level"))
 
 
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged posting's displacement risk band, on the unrounded score."""
     p = read_postings(spark, data_dir)
     return p.select(
         "record_id",
@@ -118,6 +131,7 @@ def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged posting's measures in the fact's types, and whether all fit."""
     p = read_postings(spark, data_dir)
     return p.select("record_id", *conform_exprs(), fits_all().alias("fits"))
 
