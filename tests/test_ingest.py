@@ -68,3 +68,14 @@ def test_rerun_adds_nothing_and_retry_copy_is_its_own_file(spark, tmp_path):
     assert spark.read.parquet(table).count() == 3
     copies = {r["file_name"]: (r["original"], r["copies"]) for r in posting_files.redelivered(lines).collect()}
     assert copies == {"x.csv": ("x.csv", 2), "x.retry.csv": ("x.csv", 2)}
+
+
+def test_file_stream_equals_batch_ingest(spark, data_root):
+    from jobstar import tasks
+
+    from helpers import same_rows
+
+    folder = str(data_root / "sf0.1")
+    batch = tasks.ingest_posting_files(spark, folder).toPandas()
+    stream = tasks.stream_ingest_posting_files(spark, folder).toPandas()
+    assert same_rows(stream[list(batch.columns)], batch)
