@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstar.functions.text import text_key
+from jobstar.operators.keys import written
 from jobstar.schema import RAW_COLUMNS
 
 VALUE_COLUMNS = [c for c in RAW_COLUMNS if c != "job_id"]
@@ -115,12 +116,46 @@ def history(postings: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Each staged row or upsert opens a version that lasts until the posting's
     next event; a delete closes the open version and opens none.
+
+    Events are range-partitioned on (posting, event order), so a posting
+    with very many events spans several partitions instead of one task. The
+    next event is found inside each partition, or else it is the first row of
+    the next non-empty partition; version numbers add, per posting, the
+    versions opened in earlier partitions.
     """
+    spark = postings.sparkSession
     ev = events(postings, revisions).where(F.col("job_id").isNotNull()).withColumn("_k", text_key("job_id"))
-    order = Window.partitionBy("_k").orderBy(*ORDER_FIELDS)
-    ev = ev.withColumn("valid_to", F.lead("_t").over(order))
-    versions = ev.where(F.col("op") != "delete")
-    versions = versions.withColumn("version", F.row_number().over(Window.partitionBy("_k").orderBy(*ORDER_FIELDS)))
+    order = [F.col("_k"), *[F.col(c).asc_nulls_first() for c in ORDER_FIELDS]]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (
+        ev.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .drop("_k")
+    )
+    # Written once, so every step below sees the same partitions and positions.
+    tagged = written(staged, "history").withColumn("_k", text_key("job_id"))
+    in_part = Window.partitionBy("_part", "_k").orderBy("_pos")
+    tagged = tagged.withColumn("_next", F.lead("_t").over(in_part)).withColumn("_is_last", F.lead("_pos").over(in_part).isNull())
+    # First event of every non-empty partition, and for each partition the first event after it.
+    firsts = tagged.groupBy("_part").agg(F.min(F.struct("_pos", "_k", "_t")).alias("_f"))
+    firsts = firsts.select(
+        "_part",
+        F.lead(F.col("_f._k")).over(Window.orderBy("_part")).alias("_after_k"),
+        F.lead(F.col("_f._t")).over(Window.orderBy("_part")).alias("_after_t"),
+    )
+    tagged = tagged.join(F.broadcast(firsts), "_part")  # one row per partition
+    spill = F.col("_is_last") & (F.col("_after_k") == F.col("_k"))
+    tagged = tagged.withColumn("valid_to", F.coalesce("_next", F.when(spill, F.col("_after_t"))))
+    versions = tagged.where(F.col("op") != "delete")
+    # Versions opened by the same posting in earlier partitions.
+    per_part = versions.groupBy("_part", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_part", "_k", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    versions = versions.join(offsets, ["_part", "_k"])
+    local = F.row_number().over(Window.partitionBy("_part", "_k").orderBy("_pos"))
+    versions = versions.withColumn("version", (F.col("_offset") + local).cast("int"))
     return versions.select(
         F.col("job_id").cast("string").alias("job_id"), "version", F.col("_t").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"), *VALUE_COLUMNS,

@@ -128,3 +128,21 @@ def test_stream_merge_equals_batch_on_sample_tables(spark, sf001):
     stream = tasks.stream_posting_revisions(spark, sf001).toPandas()
     assert list(stream.columns) == list(batch.columns)
     assert same_rows(stream, batch)
+
+
+def test_history_of_a_posting_spread_over_many_partitions(spark):
+    # One made-up posting with many events, so its events span several range partitions.
+    rows = [posting(i, "H", i, f"h{i}") for i in range(1, 150)] + [posting(500 + i, f"K{i}", i, "k") for i in range(20)]
+    revs = [revision(1000 + i, "h", "delete" if i % 7 == 0 else "upsert", i + 0.5, f"r{i}") for i in range(1, 150, 3)]
+    postings = spark.createDataFrame(rows, STAGED_SCHEMA)
+    revisions = spark.createDataFrame(revs, REVISION_SCHEMA)
+    got = [(r["version"], r["company_name"], r["valid_to"]) for r in rev.history(postings, revisions).where(F.col("job_id").isin("H", "h")).orderBy("valid_from").collect()]
+    events = sorted([(ts(i), 0, f"h{i}", "upsert") for i in range(1, 150)] + [(ts(i + 0.5), 1, f"r{i}", "delete" if i % 7 == 0 else "upsert") for i in range(1, 150, 3)])
+    expected, version = [], 0
+    for k, (t, _, name, op) in enumerate(events):
+        if op == "delete":
+            continue
+        version += 1
+        nxt = events[k + 1][0] if k + 1 < len(events) else None
+        expected.append((version, None if op == "delete" else name, nxt))
+    assert got == expected
