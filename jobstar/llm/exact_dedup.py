@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,11 @@ from jobstar.llm.blocks import map_texts
 from jobstar.operators.keys import written
 from jobstar.session import new_work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without space reserved ahead, as a partition's state may be small.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,6 +53,19 @@ def fingerprints(docs: DataFrame, digest: Callable[[bytes], str] = sha256, keep:
     return map_texts(placed, "text", make, "_digest string", ["doc_id", "_file", "_row", *keep])
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """The session with ``STATE_CONF``, which is taken back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 class SeenTexts:
     """The digests seen so far, kept under ``folder`` from one delivery to the next."""
 
@@ -58,10 +76,7 @@ class SeenTexts:
         """Take in the fingerprints of one more delivery; returns them as written."""
         delivery = f"{self.arrivals}/delivery={uuid.uuid4().hex}"
         prints.write.parquet(delivery)
-        conf, key = self.spark.conf, "spark.sql.streaming.stateStore.providerClass"
-        before = conf.get(key)
-        conf.set(key, ROCKSDB)
-        try:
+        with state_on_disk(self.spark):
             stream = self.spark.readStream.schema(prints.schema).parquet(f"{self.arrivals}/*")
             keeper = F.struct("doc_id", F.col("_file").alias("file"), F.col("_row").alias("row"))
             query = (
@@ -70,13 +85,13 @@ class SeenTexts:
                 .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
             )
             query.awaitTermination()
-        finally:
-            conf.set(key, before)
         return self.spark.read.parquet(delivery)
 
     def state(self) -> DataFrame:
-        """One row per digest: ``_digest``, ``keeper`` (doc_id, file, row) and ``texts``."""
-        return self.spark.read.format("statestore").load(self.checkpoint).select("key._digest", "value.*").toDF("_digest", "keeper", "texts")
+        """One row per digest, written out: ``_digest``, ``keeper`` (doc_id, file, row) and ``texts``."""
+        with state_on_disk(self.spark):
+            rows = self.spark.read.format("statestore").load(self.checkpoint)
+            return written(rows.select("key._digest", "value.*").toDF("_digest", "keeper", "texts"), "seen-state")
 
 
 def same_digest_other_text(hits: DataFrame, texts: DataFrame) -> DataFrame:
@@ -119,7 +134,7 @@ def deduplicate(
     spark = docs.sparkSession
     seen = SeenTexts(spark, folder or new_work_dir(spark, "seen-texts"))
     prints = seen.add(fingerprints(docs, digest))
-    state = written(seen.state(), "seen-state")
+    state = seen.state()
     found = prints.join(state, "_digest")
     place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     texts = docs.select("text", *place)
