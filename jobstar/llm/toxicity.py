@@ -92,9 +92,12 @@ def fit(held: list[np.ndarray], swapped: list[np.ndarray], labels: np.ndarray, s
     flat, other = np.concatenate(held), np.concatenate(swapped)
     row, other_row = (np.repeat(np.arange(len(labels)), [len(x) for x in part]) for part in (held, swapped))
     balance = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
-    pairs = max(1, sum(not np.array_equal(a, b) for a, b in zip(held, swapped)))
+    changed = [np.setxor1d(a, b) for a, b in zip(held, swapped) if not np.array_equal(a, b)]
+    pairs = max(1, len(changed))
     weights, bias, speed, bias_speed = np.zeros(size), 0.0, np.zeros(size), 0.0
-    scale = np.sqrt(np.bincount(flat, balance[row], size) + 1e-3)  # rarer features take larger steps
+    # Rarer features take larger steps, those that the penalty holds back smaller ones.
+    held_back = np.bincount(np.concatenate([*changed, np.zeros(0, np.int64)]).astype(np.int64), minlength=size) / pairs
+    scale = np.sqrt(np.bincount(flat, balance[row], size) + 1e-3) + 20 * penalty * held_back
     for _ in range(rounds):
         sums = np.bincount(row, weights[flat], len(labels))
         change = sums - np.bincount(other_row, weights[other], len(labels))
