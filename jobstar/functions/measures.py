@@ -27,7 +27,9 @@ def ai_mentioned_flag(col: Column | str = "ai_mentioned") -> Column:
     """
     c = _c(col)
     is_true = F.coalesce(text_key(c) == F.lit("true"), F.lit(False))
-    is_one = F.coalesce(F.trim(c).try_cast("double") == F.lit(1.0), F.lit(False))
+    # A plain number only: a cast alone would also take forms such as 1d or 0x1p0.
+    number = F.when(F.trim(c).rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), F.trim(c))
+    is_one = F.coalesce(number.try_cast("double") == F.lit(1.0), F.lit(False))
     return F.when(is_true | is_one, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
@@ -88,3 +90,8 @@ def fits_all() -> Column:
     for src, _, p, t in MEASURES:
         ok = ok & (F.col(src).isNull() | conform(src, p, t).isNotNull())
     return ok
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))

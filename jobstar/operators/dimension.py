@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,6 @@ class RankedDimension:
     columns: list[str]
     rows: DataFrame
     spellings: DataFrame
-    spelling_count: int
 
 
 def collated_groups(values: DataFrame, columns: list[str]) -> DataFrame:
@@ -52,19 +50,16 @@ def collated_groups(values: DataFrame, columns: list[str]) -> DataFrame:
 def ranked_dimension(source: DataFrame, columns: list[str], key: str) -> RankedDimension:
     """Distinct values of ``columns`` under the collation, keyed 1..N in collation order, NULL first."""
     kcols = [f"_k{i}" for i in range(len(columns))]
-    # Exact spellings are few next to the rows; they are read twice, so keep them while building.
-    spellings = source.select(*columns).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    spelling_count = spellings.count()
+    # Exact spellings are few next to the rows; they are read twice, so write them once.
+    spellings = written(source.select(*columns).distinct(), "spellings")
     groups = collated_groups(spellings, columns)
-    # Groups never outnumber spellings, so the spelling count bounds the numbering input.
-    numbered = dense_keys(groups, [F.col(k).asc_nulls_first() for k in kcols], key, known_rows=spelling_count)
+    numbered = dense_keys(groups, [F.col(k).asc_nulls_first() for k in kcols], key)
     keyed_spellings = spellings.select(*columns, *[text_key(c).alias(k) for c, k in zip(columns, kcols)])
     # NULL is a value of its own here: its spelling must find its key.
-    mapping = lookup(keyed_spellings, numbered.select(key, *kcols), kcols, spelling_count, null_safe=True).select(*columns, key)
+    mapping = lookup(keyed_spellings, numbered.select(key, *kcols), kcols, null_safe=True).select(*columns, key)
     # Writing the map fixes the keys and leaves later plans a small leaf to read.
     mapping = written(mapping, "dimension")
-    spellings.unpersist()
     # Every spelling keeps the smallest tuple of its group, so the rows come from the map.
     smallest = F.min(F.struct(*columns)).alias("_s")
     rows = mapping.groupBy(key).agg(smallest).select(key, *[F.col(f"_s.{c}").alias(c) for c in columns])
-    return RankedDimension(key, columns, rows, mapping, spelling_count)
+    return RankedDimension(key, columns, rows, mapping)

@@ -18,36 +18,23 @@ from jobstar.session import new_work_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
-# Largest row count numbered by a single sorted task instead of the distributed recipe.
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def single_task_limit(spark) -> int:
-    conf = spark.conf.get("spark.jobstar.keys.singleTaskRows", None)
-    return int(conf) if conf else DEFAULT_SINGLE_TASK_ROWS
-
 
 def dense_keys(
     df: DataFrame,
     order: list[Column],
     key: str,
     partitions: int | None = None,
-    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``key`` numbering the rows 1..N by ``order``.
 
-    When the caller has counted the rows (``known_rows``) and they fit one
-    task, a plain ``row_number`` over the total order is exact, repeatable
-    and needs no materialisation. Otherwise the positioned rows are written
-    once and the keys are derived from that table: reading the result twice
-    gives the same keys, and nothing is cached in executor memory.
+    The positioned rows are written once and the keys are derived from that
+    table: reading the result twice gives the same keys, and nothing is cached
+    in executor memory.
 
     ``order`` must be a total order for the result to be repeatable; rows that
     tie get consecutive keys in an unspecified order.
     """
     spark = df.sparkSession
-    if known_rows is not None and known_rows <= single_task_limit(spark):
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = (
         df.repartitionByRange(n, *order)
@@ -80,17 +67,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def competition_rank(df: DataFrame, order: list[Column], name: str, known_rows: int | None = None) -> DataFrame:
+def competition_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Add ``name`` = 1 + number of rows strictly before this one in ``order`` (ties share a rank).
 
-    Small inputs take a plain ``rank`` window. Larger ones are range-partitioned
-    on the order -- equal sort keys always land in the same range partition --
-    ranked within each partition and shifted by the row counts of all earlier
-    partitions, so no single task sees every row.
+    Rows are range-partitioned on the order -- equal sort keys always land in
+    the same range partition -- ranked within each partition and shifted by the
+    row counts of all earlier partitions, so no single task sees every row.
     """
     spark = df.sparkSession
-    if known_rows is not None and known_rows <= single_task_limit(spark):
-        return df.withColumn(name, F.rank().over(Window.orderBy(*order)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     # Fix the sampled range boundaries before counting and ranking against them.

@@ -1,4 +1,4 @@
-"""Dimension lookups that broadcast only a side of checked size."""
+"""Dimension lookups: equi-joins of facts to value->key maps."""
 
 from __future__ import annotations
 
@@ -7,28 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest spelling map, in rows, that a lookup broadcasts; larger maps take a
-# shuffle join, where adaptive execution splits partitions of hot keys.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_limit(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.jobstar.lookup.broadcastRows", None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
-
-
-def lookup(
-    facts: DataFrame, mapping: DataFrame, on: list[str], mapping_rows: int, how: str = "inner", null_safe: bool = False
-) -> DataFrame:
+def lookup(facts: DataFrame, mapping: DataFrame, on: list[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
     """Equi-join ``facts`` to a value->key map on ``on``; NULL matches NULL only with ``null_safe``.
 
-    ``mapping_rows`` is the map's known row count: the map is broadcast when
-    it is at most the configured limit, else both sides are shuffled.
+    Spark broadcasts a map whose size in bytes is within
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise,
+    where adaptive execution splits partitions of hot keys.
     """
-    side = F.broadcast(mapping) if mapping_rows <= broadcast_limit(facts) else mapping
     if not null_safe:
-        return facts.join(side, on, how)
-    left, right = facts.alias("_l"), side.alias("_r")
+        return facts.join(mapping, on, how)
+    left, right = facts.alias("_l"), mapping.alias("_r")
     cond = reduce(lambda a, b: a & b, [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in on])
     rest = [F.col(f"_r.{c}") for c in mapping.columns if c not in on]
     return left.join(right, cond, how).select(*[F.col(f"_l.{c}") for c in facts.columns], *rest)

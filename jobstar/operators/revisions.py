@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobstar.functions.measures import utc_day
 from jobstar.functions.text import text_key
 from jobstar.operators.keys import written
 from jobstar.schema import RAW_COLUMNS
@@ -164,7 +165,7 @@ def history(postings: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def activity_by_week(revisions: DataFrame) -> DataFrame:
     """Per ISO week of scraped_at: upserts, deletes and distinct postings touched."""
-    revs = unique_revisions(revisions).withColumn("week_start", F.to_date(F.date_trunc("week", "scraped_at")))
+    revs = unique_revisions(revisions).withColumn("week_start", F.trunc(utc_day("scraped_at"), "week"))
     counts = revs.groupBy("week_start").agg(
         F.count_if(F.col("op") == "upsert").alias("upserts"), F.count_if(F.col("op") == "delete").alias("deletes")
     )

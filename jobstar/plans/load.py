@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from jobstar.functions.measures import MEASURES
 from jobstar.plans import quality
@@ -119,7 +120,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -127,6 +127,17 @@ CSV_OPTIONS = {
 }
 
 
+# What the reader puts for "", which it could not tell from NULL otherwise.
+EMPTY_MARK = "\x01"
+
+
+def read_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A table exported with ``CSV_OPTIONS``, with NULL and the empty string told apart."""
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue=EMPTY_MARK, mode="FAILFAST", enforceSchema="false")
+    texts = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    return reader.csv(path).replace(EMPTY_MARK, "", subset=texts) if texts else reader.csv(path)
+
+
 def csv_round_trip(postings: DataFrame, base: str | None = None) -> DataFrame:
     """Export the twelve tables to CSV, read them back under their schemas, compare as multisets."""
     spark = postings.sparkSession
@@ -137,8 +148,8 @@ def csv_round_trip(postings: DataFrame, base: str | None = None) -> DataFrame:
         schema = TABLES[name][0]
         written = build.tables[name].select(*schema.names)
         path = f"{folder}/{name}"
-        written.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-        back = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
+        written.write.mode("errorifexists").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+        back = read_csv(spark, schema, path)
         # Multiset equality: each distinct row must occur as often in both.
         tagged = written.withColumn("_w", F.lit(1)).unionByName(back.withColumn("_w", F.lit(-1)))
         per_row = tagged.groupBy(*schema.names).agg(

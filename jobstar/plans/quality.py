@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstar.functions.measures import MEASURES, conform
+from jobstar.functions.measures import MEASURES, conform, utc_day
 from jobstar.functions.text import first_word, text_key
 from jobstar.plans.warehouse import LOOKUP_COLUMNS, RANKED, STAGE, Warehouse
 from jobstar.schema import INDUSTRY_AI_STAGES, NOT_NULL_EXTRA, TABLES, TEXT_WIDTHS
@@ -87,7 +87,7 @@ def source_file_audit(wh: Warehouse) -> DataFrame:
 
 
 def rejects_by_day(postings: DataFrame) -> DataFrame:
-    day = F.to_date("ingested_at")
+    day = utc_day("ingested_at")
     totals = postings.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("_all"))
     failed = postings.select(day.alias("day"), F.explode(failed_lookups()).alias("lookup"))
     per = failed.groupBy("day", "lookup").agg(F.count(F.lit(1)).alias("rows"))
@@ -101,11 +101,11 @@ def late_cutoff(year: Column) -> Column:
 
 
 def is_late(ts: str = "ingested_at", year: str = "posting_year") -> Column:
-    return F.coalesce(F.to_date(ts) >= late_cutoff(F.col(year)), F.lit(False))
+    return F.coalesce(utc_day(ts) >= late_cutoff(F.col(year)), F.lit(False))
 
 
 def late_postings(postings: DataFrame) -> DataFrame:
-    delay = F.datediff(F.to_date("ingested_at"), F.make_date(F.col("posting_year") + F.lit(1), F.lit(1), F.lit(1)))
+    delay = F.datediff(utc_day("ingested_at"), F.make_date(F.col("posting_year") + F.lit(1), F.lit(1), F.lit(1)))
     per = postings.groupBy("posting_year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(is_late()).alias("late"),
@@ -376,6 +376,9 @@ def fact_key_integrity(build: "Build") -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
             F.coalesce(F.col("dangling"), F.lit(0)).cast("long").alias("dangling"),
         ))
+    # The fact's own key refers to nothing; it must only be there.
+    own = tables["Fact_JobPosting"].agg(F.count_if(F.col("Job_Key").isNull()).alias("dangling"))
+    frames.append(own.select(F.lit("Fact_JobPosting").alias("table_name"), F.lit("Job_Key").alias("column_name"), "dangling"))
     return union_all(frames)
 
 

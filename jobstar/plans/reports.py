@@ -44,7 +44,7 @@ def label(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
     """Join a ranked dimension's label columns onto aggregated rows by its key."""
     dim = wh.ranked(name)
     table = wh.dim_company() if name == "company" else dim.rows
-    return lookup(rows, table, [dim.key], dim.spelling_count, how="left")
+    return lookup(rows, table, [dim.key], how="left")
 
 
 def seeded_label(rows: DataFrame, key: str, seeds: list[tuple], label_col: str) -> DataFrame:
@@ -63,8 +63,7 @@ def role_exposure(wh: Warehouse) -> DataFrame:
         mean(RISK).alias("mean_risk"),
         share(F.col("JobDisp_key") == 1).alias("high_risk_share"),
     )
-    titles = wh.ranked("job_title").spelling_count
-    ranked = competition_rank(per_title, [F.col("mean_risk").desc()], "exposure_rank", known_rows=titles)
+    ranked = competition_rank(per_title, [F.col("mean_risk").desc()], "exposure_rank")
     out = label(wh, ranked, "job_title")
     return out.select("JobTitle_Key", "job_title", "postings", "mean_risk", "high_risk_share", "exposure_rank")
 
@@ -273,8 +272,7 @@ def salary_outliers(wh: Warehouse, fence: float = 3.0) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     low = F.col(SALARY) < F.col("q1") - F.lit(fence) * iqr
     high = F.col(SALARY) > F.col("q3") + F.lit(fence) * iqr
-    titles = wh.ranked("job_title").spelling_count
-    flagged = lookup(f, q, ["JobTitle_Key"], titles).where(low | high)
+    flagged = lookup(f, q, ["JobTitle_Key"]).where(low | high)
     out = label(wh, flagged, "job_title")
     return out.select(
         "Job_Key", "job_id", "job_title", SALARY, "q1", "q3",

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from jobstar.functions.measures import (
 )
 from jobstar.functions.text import first_word, text_key
 from jobstar.operators.dimension import RankedDimension, ranked_dimension
-from jobstar.operators.keys import dense_keys
+from jobstar.operators.keys import dense_keys, written
 from jobstar.operators.lookup import lookup
 from jobstar.schema import (
     AI_LEVELS,
@@ -167,20 +166,13 @@ class Warehouse:
         }[table]()
 
     @cached_property
-    def stage_map(self) -> tuple[DataFrame, int]:
+    def stage_map(self) -> DataFrame:
         """Every raw stage spelling that matches a seeded stage, with its key."""
         seeds = self.dim_industry_ai().select("IndustryAi_Key", text_key(STAGE).alias("_k"))
-        spellings = (
-            self.postings.select(STAGE).distinct().where(F.col(STAGE).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        spellings = self.postings.select(STAGE).distinct().where(F.col(STAGE).isNotNull())
         # Three seeded rows: broadcasting them is always bounded.
-        mapping = (
-            spellings.withColumn("_k", text_key(STAGE))
-            .join(F.broadcast(seeds), "_k")
-            .select(STAGE, "IndustryAi_Key")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        return mapping, mapping.count()
+        mapping = spellings.withColumn("_k", text_key(STAGE)).join(F.broadcast(seeds), "_k")
+        return written(mapping.select(STAGE, "IndustryAi_Key"), "stages")
 
     # ---- facts --------------------------------------------------------------
     def fact_condition(self) -> Column:
@@ -202,11 +194,10 @@ class Warehouse:
         keys = list(RANKED) if keys is None else keys
         keep = keep or []
         f = self.postings.where(self.fact_condition())
-        stage_map, stage_rows = self.stage_map
-        f = lookup(f, stage_map, [STAGE], stage_rows)
+        f = lookup(f, self.stage_map, [STAGE])
         for name in keys:
             dim = self.ranked(name)
-            f = lookup(f, dim.spellings, dim.columns, dim.spelling_count)
+            f = lookup(f, dim.spellings, dim.columns)
         y = F.col("posting_year")
         cols = [
             label_to_key(DISPLACEMENT_LEVELS, risk_level("automation_risk_score")).alias("JobDisp_key"),

@@ -23,7 +23,8 @@ from jobstar.operators.lookup import lookup
 from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
 
 # One RFC 4180 field: quoted (doubled quotes inside) or unquoted without quotes or commas.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# Possessive runs keep the matcher from recursing over long fields.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
 EACH_FIELD = rf",({FIELD})"
 
@@ -79,9 +80,8 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     32 typed posting columns (meaningful when reason is NULL).
     """
     h = headers(lines)
-    files = h.count()
     data = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
-    data = lookup(data, h, ["file_name"], files, how="left")
+    data = lookup(data, h, ["file_name"], how="left")
     # Split and unquote once per line; the checks below read the resulting array.
     data = data.withColumn("_fields", split_fields(F.col("line")))
     data = data.withColumn("_vals", F.transform("_fields", unquote))

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstar.functions.measures import ai_mentioned_flag
+from jobstar.functions.measures import ai_mentioned_flag, utc_day
 from jobstar.functions.text import text_key
 from jobstar.operators import revisions as rev
 from jobstar.plans.quality import is_late
@@ -112,7 +112,7 @@ def ingest_volume_by_day(spark: SparkSession, postings_path: str, sink: str, che
         F.count_if(ai_mentioned_flag("ai_mentioned") == 1).alias("ai_flagged"),
         F.count_if(F.col("job_id").isNull()).alias("missing_id"),
         F.count_if(is_late()).alias("late"),
-    ).select(F.to_date(F.col("w.start")).alias("day"), "postings", "ai_flagged", "missing_id", "late")
+    ).select(utc_day(F.col("w.start")).alias("day"), "postings", "ai_flagged", "missing_id", "late")
     run(counts, lambda df, bid: write_batch(df, sink, bid), checkpoint, mode="update")
     return latest_per_key(spark.read.parquet(sink), ["day"])
 

@@ -374,7 +374,7 @@ def apply_posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """The posting set as it stood at ``as_of`` (UTC), written as its own table."""
-    moment = F.to_timestamp(F.lit(as_of))
+    moment = F.lit(f"{as_of}+00:00").cast("timestamp")
     cur = rev.current_postings(read_postings(spark, data_dir), read_revisions(spark, data_dir), as_of=moment)
     return _written(cur, "snapshot")
 

@@ -83,15 +83,16 @@ def test_constraint_report_clean_then_violated(spark):
 
 
 def test_distributed_paths_give_the_same_keys(spark):
-    """Forcing range-partitioned numbering and shuffle lookups changes no key."""
+    """Many partitions and shuffle lookups change no key."""
     expected = collect(Warehouse(staged(spark)).fact_job_posting().select(*FACT_COLUMNS))
-    spark.conf.set("spark.jobstar.keys.singleTaskRows", "0")
-    spark.conf.set("spark.jobstar.lookup.broadcastRows", "0")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = collect(Warehouse(staged(spark)).fact_job_posting().select(*FACT_COLUMNS))
     finally:
-        spark.conf.unset("spark.jobstar.keys.singleTaskRows")
-        spark.conf.unset("spark.jobstar.lookup.broadcastRows")
+        for key, value in before.items():
+            spark.conf.set(key, value)
     assert got == expected
 
 

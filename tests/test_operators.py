@@ -39,7 +39,7 @@ def test_distributed_numbering_and_rank_match_windows(spark):
     rnd = random.Random(3)
     df = spark.createDataFrame([(rnd.randint(0, 50), i) for i in range(1000)], "score int, id int").repartition(7)
     expected_rank = {r["id"]: r["rk"] for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("score").desc()))).collect()}
-    got_rank = {r["id"]: r["rk"] for r in competition_rank(df, [F.col("score").desc()], "rk", known_rows=None).collect()}
+    got_rank = {r["id"]: r["rk"] for r in competition_rank(df, [F.col("score").desc()], "rk").collect()}
     assert got_rank == expected_rank
     order = [F.col("score"), F.col("id")]
     expected_keys = {r["id"]: r["k"] for r in df.withColumn("k", F.row_number().over(Window.orderBy(*order))).collect()}
