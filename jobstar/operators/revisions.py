@@ -12,13 +12,15 @@ revisions (same ``revision_id``) are dropped first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstar.functions.measures import utc_day
 from jobstar.functions.text import text_key
 from jobstar.operators.keys import written
-from jobstar.schema import RAW_COLUMNS
+from jobstar.schema import INDUSTRY_AI_STAGES, RAW_COLUMNS
 
 VALUE_COLUMNS = [c for c in RAW_COLUMNS if c != "job_id"]
 ORDER_FIELDS = ["_t", "_kind", "_rid", "_rec"]
@@ -76,10 +78,8 @@ def last_event_per_id(ev: DataFrame) -> DataFrame:
 
 
 def _latest(ev: DataFrame) -> DataFrame:
-    """Per posting, the last event in event order (two steps: exact id, then collated id)."""
-    # Exact spellings first: a hash aggregate, combined map-side.
-    exact = last_event_per_id(ev)
-    return exact.groupBy(text_key("job_id").alias("_k")).agg(F.max("_e").alias("_e")).select("_e.*")
+    """Per posting, the last event in event order: one shuffle, after a map-side combine."""
+    return ev.groupBy(text_key("job_id").alias("_k")).agg(F.max(event_payload()).alias("_e")).select("_e.*")
 
 
 def latest_events(ev: DataFrame) -> DataFrame:
@@ -163,6 +163,21 @@ def history(postings: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def stage_changes(versions: DataFrame) -> DataFrame:
+    """Versions whose industry's adoption stage differs from the posting's previous version with a known stage.
+
+    ``versions`` is the result of ``history``; versions with an unknown stage are passed over.
+    """
+    stage = reduce(
+        lambda found, name: found.when(text_key("industry_ai_adoption_stage") == F.lit(name), F.lit(name)),
+        [name for _, name in INDUSTRY_AI_STAGES], F,
+    )
+    known = versions.select("job_id", "version", "valid_from", "industry", stage.alias("to_stage")).where(F.col("to_stage").isNotNull())
+    order = Window.partitionBy(text_key("job_id")).orderBy("version")
+    moved = known.withColumn("from_stage", F.lag("to_stage").over(order)).where(F.col("from_stage") != F.col("to_stage"))
+    return moved.select("job_id", "version", F.col("valid_from").alias("changed_at"), "industry", "from_stage", "to_stage")
+
+
 def activity_by_week(revisions: DataFrame) -> DataFrame:
     """Per ISO week of scraped_at: upserts, deletes and distinct postings touched."""
     revs = unique_revisions(revisions).withColumn("week_start", F.trunc(utc_day("scraped_at"), "week"))

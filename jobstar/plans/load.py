@@ -3,13 +3,14 @@
 A load is all or nothing. Ranked keys depend on the whole set of values, so
 facts are never appended against rebuilt dimensions: every load numbers all
 tables from scratch and writes them into a fresh folder under the output
-location. A small pointer file names the folder of the last complete load;
-it is replaced only after every table has been written, so readers that
-follow the pointer never see a half-written warehouse.
+location. A small log names the folder of each complete load; an entry is
+added only after every table has been written, so readers that follow the
+newest entry never see a half-written warehouse, nor one that is gone.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -24,7 +25,8 @@ from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS, TABLE_ORDER, TABLES
 from jobstar.session import new_work_dir
 
 RAW_MEASURES = [f"raw_{src}" for src, _, _, _ in MEASURES]
-POINTER = "_current"
+POINTER = "loads"
+LOG_SCHEMA = "published long, folder string"
 
 
 class Build:
@@ -78,13 +80,15 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
 
 
 def publish(spark: SparkSession, base: str, folder: str) -> None:
-    """Point readers at ``folder``: replace the one-line pointer file under ``base``."""
-    spark.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("overwrite").text(f"{base}/{POINTER}")
+    """Point readers at ``folder`` by adding an entry to the load log under ``base``; earlier entries stay."""
+    entry = spark.createDataFrame([(time.time_ns(), folder)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{base}/{POINTER}")
 
 
 def current_folder(spark: SparkSession, base: str) -> str:
     """The folder of the last complete load under ``base``."""
-    return spark.read.text(f"{base}/{POINTER}").first()[0]
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{base}/{POINTER}")
+    return log.agg(F.max_by("folder", "published")).first()[0]
 
 
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -100,8 +104,8 @@ def warehouse_load(postings: DataFrame, base: str | None = None) -> DataFrame:
     """Build, check and write the twelve tables into a fresh folder under ``base``; report row counts.
 
     Fails before writing anything when a constraint is violated. ``base`` is
-    created when absent; each run writes a new folder and then moves the
-    pointer, so reruns never overwrite or append to an earlier load.
+    created when absent; each run writes a new folder and then adds it to
+    the load log, so reruns never overwrite or append to an earlier load.
     """
     spark = postings.sparkSession
     base = base or new_work_dir(spark, "warehouse")

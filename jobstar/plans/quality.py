@@ -9,6 +9,7 @@ their output stays small however large the input is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +57,7 @@ def rejected_postings(postings: DataFrame) -> DataFrame:
 def load_reconciliation(wh: Warehouse) -> DataFrame:
     p = wh.postings
     inputs = p.groupBy("posting_year").agg(F.count(F.lit(1)).alias("input_rows"))
-    facts = wh.facts().groupBy("posting_year").agg(F.count(F.lit(1)).alias("facts"))
+    facts = wh.facts(keys=[]).groupBy("posting_year").agg(F.count(F.lit(1)).alias("facts"))
     rejected = (
         p.where(F.size(failed_lookups()) > 0).groupBy("posting_year").agg(F.count(F.lit(1)).alias("rejected"))
     )
@@ -78,7 +79,7 @@ def source_file_audit(wh: Warehouse) -> DataFrame:
         F.min("ingested_at").alias("first_ingested"),
         F.max("ingested_at").alias("last_ingested"),
     )
-    facts = wh.facts(keep=["source_file"]).groupBy("source_file").agg(F.count(F.lit(1)).alias("facts"))
+    facts = wh.facts(keys=[], keep=["source_file"]).groupBy("source_file").agg(F.count(F.lit(1)).alias("facts"))
     out = per.join(facts, "source_file", "left")
     return out.select(
         "source_file", "rows", F.coalesce("facts", F.lit(0)).cast("long").alias("facts"),
@@ -156,12 +157,11 @@ def check_ranges(postings: DataFrame) -> DataFrame:
     return hits.select("record_id", "_h.column_name", "_h.value")
 
 
-def check_job_id_unique(wh: Warehouse) -> DataFrame:
-    p = wh.postings.where(F.col("job_id").isNotNull())
-    fact_ids = wh.facts(keys=[], keep=["record_id"]).select("record_id", F.lit(1).alias("_fact"))
-    # Exact spellings first (a hash aggregate), then the collation groups of the far smaller result.
-    marked = p.select("record_id", "job_id").join(fact_ids, "record_id", "left")
-    exact = marked.groupBy("job_id").agg(F.count(F.lit(1)).alias("_rows"), F.count("_fact").alias("_in_fact"))
+def check_job_id_unique(postings: DataFrame) -> DataFrame:
+    # Exact spellings first (a hash aggregate), then the collation groups.
+    exact = postings.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.size(failed_lookups()) == 0).alias("_in_fact")
+    )
     per = exact.groupBy(text_key("job_id").alias("_k")).agg(
         F.min("job_id").alias("job_id"),
         F.count(F.lit(1)).alias("spellings"),
@@ -269,42 +269,37 @@ def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for name, df in tables.items():
-        cols = TABLES[name][1] + NOT_NULL_EXTRA.get(name, [])
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        per = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("rows")) for c in cols
-        ])).alias("_c")).select("_c.*")
-        frames.append(per.where(F.col("rows") > 0).select(F.lit(name).alias("table_name"), "column_name", "rows"))
-    return union_all(frames)
+def violation(found: Column, check: str, column: str, value: Column) -> Column:
+    return F.when(found, F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_names"), value.cast("string").alias("value")))
 
 
-def length_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for (name, col), width in TEXT_WIDTHS.items():
-        df = tables[name]
-        over = df.where(text_length(F.col(col)) > F.lit(width))
-        per = over.groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        frames.append(per.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_names"), F.col("value").cast("string").alias("value"), "rows"))
-    return union_all(frames)
+def null_checks(table: str) -> list[Column]:
+    return [violation(F.col(c).isNull(), "not_null", c, F.lit(None)) for c in TABLES[table][1] + NOT_NULL_EXTRA.get(table, [])]
 
 
-def range_violations(tables: dict[str, DataFrame], fact_raw: DataFrame) -> DataFrame:
-    frames = []
-    for name, df in tables.items():
-        for field in TABLES[name][0].fields:
-            if field.name.lower().endswith("_key"):
-                per = df.where(F.col(field.name) < 0).groupBy(F.col(field.name).cast("string").alias("value")).agg(
-                    F.count(F.lit(1)).alias("rows")
-                )
-                frames.append(per.select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_names"), "value", "rows"))
-    for src, out, places, target in MEASURES:
-        bad = F.col(f"raw_{src}").isNotNull() & conform(f"raw_{src}", places, target).isNull()
-        per = fact_raw.where(bad).groupBy(F.col(f"raw_{src}").cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        frames.append(per.select(F.lit("Fact_JobPosting").alias("table_name"), F.lit(out).alias("column_names"), "value", "rows"))
-    return union_all(frames)
+def value_checks(table: str) -> list[Column]:
+    """Too wide texts, negative keys and, for facts, measures that do not fit their type (``raw_`` columns)."""
+    checks = [
+        violation(text_length(F.col(c)) > F.lit(width), "length", c, F.col(c))
+        for (name, c), width in TEXT_WIDTHS.items() if name == table
+    ]
+    keys = [n for n in TABLES[table][0].names if n.lower().endswith("_key")]
+    checks += [violation(F.col(c) < 0, "range", c, F.col(c)) for c in keys]
+    if table == "Fact_JobPosting":
+        for src, out, places, target in MEASURES:
+            raw = F.col(f"raw_{src}")
+            checks.append(violation(raw.isNotNull() & conform(f"raw_{src}", places, target).isNull(), "range", out, raw))
+    return checks
+
+
+def row_violations(tables: dict[str, DataFrame], checks: Callable[[str], list[Column]]) -> DataFrame:
+    """Violations that a row shows by itself: one pass per table, then one count per offending value."""
+    hits = [
+        df.select(F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*checks(name)))).alias("_v"))
+        for name, df in tables.items()
+    ]
+    found = union_all(hits).select("table_name", "_v.*")
+    return found.groupBy("table_name", "check", "column_names", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def unique_job_id_violations(facts: DataFrame) -> DataFrame:
@@ -318,25 +313,14 @@ def unique_job_id_violations(facts: DataFrame) -> DataFrame:
 
 def constraint_report(build: "Build") -> DataFrame:
     tables = build.tables
+    key_cols = F.create_map(*[x for name in tables for x in (F.lit(name), F.lit(",".join(TABLES[name][1])))])
     pk = primary_key_violations(tables).select(
         "table_name", F.lit("primary_key").alias("check"),
-        F.lit(None).cast("string").alias("_cols"), F.col("key_value").alias("value"), "rows",
+        F.element_at(key_cols, F.col("table_name")).alias("column_names"), F.col("key_value").alias("value"), "rows",
     )
-    key_cols = F.create_map(*[x for name in tables for x in (F.lit(name), F.lit(",".join(TABLES[name][1])))])
-    pk = pk.withColumn("column_names", F.element_at(key_cols, F.col("table_name"))).drop("_cols")
-    nn = not_null_violations(tables).select(
-        "table_name", F.lit("not_null").alias("check"), F.col("column_name").alias("column_names"),
-        F.lit(None).cast("string").alias("value"), "rows",
-    )
-    parts = [
-        pk,
-        unique_job_id_violations(tables["Fact_JobPosting"]).withColumn("check", F.lit("unique_job_id")),
-        nn,
-        length_violations(tables).withColumn("check", F.lit("length")),
-        range_violations(tables, build.fact_raw).withColumn("check", F.lit("range")),
-    ]
-    cols = ["table_name", "check", "column_names", "value", "rows"]
-    return union_all([p.select(*cols) for p in parts])
+    ids = unique_job_id_violations(tables["Fact_JobPosting"]).withColumn("check", F.lit("unique_job_id"))
+    rows = row_violations(tables | {"Fact_JobPosting": build.fact_raw}, lambda t: null_checks(t) + value_checks(t))
+    return union_all([pk, ids.select(*pk.columns), rows])
 
 
 def check_primary_keys(build: "Build") -> DataFrame:
@@ -344,7 +328,7 @@ def check_primary_keys(build: "Build") -> DataFrame:
 
 
 def check_not_null(build: "Build") -> DataFrame:
-    return not_null_violations(build.tables)
+    return row_violations(build.tables, null_checks).select("table_name", "column_names", "rows").withColumnRenamed("column_names", "column_name")
 
 
 # Fact and bridge key columns with the table and key they refer to.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobstar.functions.measures import ai_period
 from jobstar.operators.keys import competition_rank
 from jobstar.operators.lookup import lookup
-from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at
+from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at, value_counts
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import AI_LEVELS, DISPLACEMENT_LEVELS, INDUSTRY_AI_STAGES, SKILL_COLUMNS, SKILLS
 
@@ -34,10 +34,10 @@ def share(cond: Column) -> Column:
 
 
 def mean(col: str | Column) -> Column:
-    """Mean as a double. Decimals are averaged as doubles: a decimal average keeps
-    only four more places than its input, which loses digits for 2-place scores."""
+    """Mean as a double, divided once: decimals add up exactly, so equal means are equal doubles in every run.
+    A decimal average would keep only four more places than its input."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.avg(c.cast("double"))
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
 def label(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
@@ -510,3 +510,58 @@ def skill_association_rules(wh: Warehouse, min_support: float = 0.01, min_confid
         conf.alias("confidence"),
         (conf / (F.col("y_support") / F.col("N"))).cast("double").alias("lift"),
     )
+
+
+# ---- trends for market reports --------------------------------------------------------------
+def employer_concentration(wh: Warehouse, top: int = 10) -> DataFrame:
+    """Per year, the share of postings held by its largest employers and the sum of all squared shares."""
+    per = wh.facts(keys=["company"]).groupBy("posting_year", "Company_Key").agg(F.count(F.lit(1)).alias("_n"))
+    # Employers of equal size count together, so a year's window holds its distinct sizes only.
+    sizes = per.groupBy("posting_year", "_n").agg(F.count(F.lit(1)).alias("_employers"))
+    larger = Window.partitionBy("posting_year").orderBy(F.col("_n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = F.greatest(F.lit(0), F.least("_employers", F.lit(top) - F.coalesce(F.sum("_employers").over(larger), F.lit(0))))
+    exact = F.col("_n").cast("decimal(18,0)")
+    years = sizes.withColumn("_top", F.col("_n") * places).groupBy("posting_year").agg(
+        F.sum(F.col("_n") * F.col("_employers")).alias("postings"),
+        F.sum("_employers").alias("employers"),
+        F.sum("_top").alias("_top"),
+        F.sum((exact * exact * F.col("_employers")).cast("decimal(38,0)")).cast("double").alias("_squares"),
+    )
+    total = F.col("postings").cast("double")
+    return years.select(
+        "posting_year", "postings", "employers", (F.col("_top") / total).alias("top10_share"),
+        (F.col("_squares") / (total * total)).alias("concentration_index"),
+    )
+
+
+def salary_trend_by_title(wh: Warehouse) -> DataFrame:
+    """Exact median salary per title and year, and its change since the title's latest earlier year with one."""
+    groups = ["JobTitle_Key", "posting_year"]
+    f = wh.facts(keys=["job_title"]).select(*groups, SALARY)
+    # Both middle ranks come out of one pass over the counted values.
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    before = F.col("_cum") - F.col("_c")
+    middle = value_counts(f, groups, SALARY).groupBy(*groups).agg(
+        F.first("_n").alias("salaries"),
+        F.max(F.when((before < low) & (F.col("_cum") >= low), F.col(SALARY))).cast("double").alias("_low"),
+        F.max(F.when((before < high) & (F.col("_cum") >= high), F.col(SALARY))).cast("double").alias("_high"),
+    )
+    medians = middle.withColumn("median_salary", (F.col("_low") + F.col("_high")) / 2)
+    earlier = F.lag("median_salary").over(Window.partitionBy("JobTitle_Key").orderBy("posting_year"))
+    out = label(wh, medians.withColumn("change", F.col("median_salary") - earlier), "job_title")
+    return out.select("JobTitle_Key", "posting_year", "job_title", "salaries", "median_salary", "change")
+
+
+def title_risk_drift(wh: Warehouse) -> DataFrame:
+    """Per title, how its mean automation risk moved between its first and its last year."""
+    f = wh.facts(keys=["job_title"]).where(F.col(RISK).isNotNull())
+    years = f.groupBy("JobTitle_Key", "posting_year").agg(mean(RISK).alias("risk"), F.count(F.lit(1)).alias("postings"))
+    year = F.struct("posting_year", "risk", "postings")
+    ends = years.groupBy("JobTitle_Key").agg(F.min(year).alias("_first"), F.max(year).alias("_last"))
+    return label(wh, ends, "job_title").select(
+        "JobTitle_Key", "job_title",
+        F.col("_first.posting_year").alias("first_year"), F.col("_last.posting_year").alias("last_year"),
+        F.col("_first.risk").alias("first_risk"), F.col("_last.risk").alias("last_risk"),
+        F.col("_first.postings").alias("first_postings"), F.col("_last.postings").alias("last_postings"),
+        (F.col("_last.risk") - F.col("_first.risk")).alias("drift"),
+    )

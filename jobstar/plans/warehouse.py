@@ -232,7 +232,9 @@ class Warehouse:
         extra = [c for c in tiebreak if c not in keep]
         f = self.facts(keep=keep + extra)
         rest = [c for c in FACT_COLUMNS[1:] if c != "job_id"]
-        order = [F.col(c).asc_nulls_first() for c in ["job_id", *rest, *tiebreak]]
+        # Rows equal in every fact column may still differ in the skills kept with them.
+        rest += tiebreak or [c for c in keep if c not in rest]
+        order = [F.col(c).asc_nulls_first() for c in ["job_id", *rest]]
         numbered = dense_keys(f, order, "Job_Key")
         return numbered.select(*FACT_COLUMNS, *keep)
 

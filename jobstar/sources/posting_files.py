@@ -16,8 +16,9 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from jobstar.operators.lookup import lookup
 from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
@@ -144,49 +145,80 @@ def file_report(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 def redelivered(lines: DataFrame) -> DataFrame:
     """Files whose data lines, in order, equal another file's byte for byte.
 
-    Each file (a bounded delivery) is reduced to its line count, total length
-    and two independent hashes of its ordered data lines; files agreeing on
-    all four are copies.
+    Each file is reduced to its line count and two hashes that combine
+    map-side, so no file is ever held in one row. Files that agree are then
+    compared with the first of them line by line.
     """
-    body = lines.where(F.col("line_no") > 1)
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"])
-    per_file = body.groupBy("file_name").agg(ordered.alias("_lines"))
-    text = F.concat_ws("\n", "_lines")
-    sig = per_file.select(
-        "file_name", F.size("_lines").alias("_n"), F.length(text).alias("_len"),
-        F.sha2(text, 256).alias("_sha"), F.xxhash64(text).alias("_xx"),
+    digests = [F.bit_xor(F.when(F.col("line_no") > 1, F.xxhash64(F.lit(seed), "line_no", "line"))) for seed in (1, 2)]
+    parts = ["_n", "_a", "_b"]
+    per_file = lines.groupBy("file_name").agg(
+        F.count_if(F.col("line_no") > 1).alias("_n"), *[F.coalesce(d, F.lit(0)).alias(n) for d, n in zip(digests, parts[1:])]
     )
-    # Files with no data lines at all also compare equal by this rule.
-    headers_only = lines.groupBy("file_name").agg(F.max("line_no").alias("_max")).where(F.col("_max") <= 1).select(
-        "file_name", F.lit(0).alias("_n"), F.lit(0).alias("_len"), F.lit("").alias("_sha"), F.lit(0).cast("long").alias("_xx")
+    groups = per_file.groupBy(*parts).agg(F.min("file_name").alias("original"), F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    alike = per_file.join(groups, parts).select("file_name", "original", "_n")
+    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
+    first = body.select(F.col("file_name").alias("original"), "line_no", "line")
+    same = (
+        body.join(alike.drop("_n"), "file_name").join(first, ["original", "line_no", "line"], "left_semi")
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("_same"))
     )
-    sig = sig.unionByName(headers_only)
-    groups = sig.groupBy("_n", "_len", "_sha", "_xx").agg(
-        F.min("file_name").alias("original"), F.count(F.lit(1)).alias("copies")
-    ).where(F.col("copies") >= 2)
-    return sig.join(groups, ["_n", "_len", "_sha", "_xx"]).select("file_name", "original", "copies")
+    copies = alike.join(same, "file_name", "left").where(F.coalesce("_same", F.lit(0)) == F.col("_n")).select("file_name", "original")
+    sizes = copies.groupBy("original").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return copies.join(sizes, "original").select("file_name", "original", "copies")
 
 
-def ingest(lines: DataFrame, table: str, quarantine: str) -> None:
-    """Append the valid postings and the rejected lines of files not ingested before.
+# ---- ingest ------------------------------------------------------------------------------------
+# Under an ingest folder: the parsed lines of every batch, and the names of the files each finished batch held.
+PARSED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", IntegerType()), StructField("line", StringType()),
+     StructField("blank", BooleanType()), StructField("reason", StringType()), *POSTING_FIELDS, StructField("batch", LongType())]
+)
+FINISHED_SCHEMA = "file_name string, batch long"
 
-    A file counts as ingested once its name is in either output, so running
-    again over the same lines adds nothing; a ``.retry.csv`` copy has its own
-    name and is ingested on its own.
+
+def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of the ingest folder; empty before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def last_batch(spark: SparkSession, base: str) -> int:
+    """Number of the last finished batch, 0 before the first."""
+    return _stored(spark, f"{base}/finished", FINISHED_SCHEMA).agg(F.max("batch")).first()[0] or 0
+
+
+def ingest(lines: DataFrame, base: str) -> None:
+    """Add the lines of files not ingested before to the ingest folder ``base``, as its next batch.
+
+    Valid and failing lines are written together, then the names of the
+    batch's files. Readers see finished batches only, and a run that stopped
+    before that last step is replaced by the next one, so no line is lost or
+    repeated. A ``.retry.csv`` copy has its own name and is ingested on its own.
+    One ingest at a time may write to a folder.
     """
     spark = lines.sparkSession
-    seen = []
-    for path in (table, quarantine):
-        try:
-            seen.append(spark.read.parquet(path).select("file_name").distinct())
-        except AnalysisException as exc:
-            # The first run finds no output yet; anything else is a real error.
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-    if seen:
-        done = reduce(lambda a, b: a.unionByName(b), seen).distinct()
-        lines = lines.join(done, "file_name", "left_anti")
-    parsed = parsed_lines(lines).persist()
-    accepted(parsed).write.mode("append").parquet(table)
-    rejected(parsed).write.mode("append").parquet(quarantine)
-    parsed.unpersist()
+    finished = _stored(spark, f"{base}/finished", FINISHED_SCHEMA).select("file_name")
+    new = lines.join(finished, "file_name", "left_anti")
+    if new.isEmpty():
+        return
+    batch = last_batch(spark, base) + 1
+    parsed_lines(new).write.mode("overwrite").parquet(f"{base}/lines/batch={batch}")
+    new.select("file_name").distinct().write.mode("overwrite").parquet(f"{base}/finished/batch={batch}")
+
+
+def _ingested_lines(spark: SparkSession, base: str) -> DataFrame:
+    return _stored(spark, f"{base}/lines", PARSED_SCHEMA).where(F.col("batch") <= last_batch(spark, base))
+
+
+def ingested(spark: SparkSession, base: str) -> DataFrame:
+    """The typed postings of all finished batches."""
+    return accepted(_ingested_lines(spark, base))
+
+
+def quarantined(spark: SparkSession, base: str) -> DataFrame:
+    """The failing lines of all finished batches, with the first rule each breaks."""
+    return rejected(_ingested_lines(spark, base))

@@ -29,31 +29,46 @@ from jobstar.operators import revisions as rev
 from jobstar.plans.quality import is_late
 from jobstar.sources import posting_files
 
-def stream_of(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+
+# State per posting id outgrows the JVM heap, so it is kept on disk.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 256 << 30  # input per batch: enough work for a large cluster, little to repeat after a failure
+
+
+def stream_of(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over a Parquet table, with the schema taken from the table.
 
     A table stored as a folder is streamed as it is; a table stored as one
     file is streamed from its folder, filtered to that file's name.
     """
     table = spark.read.parquet(path)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    files = table.inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
-    if single:
-        folder, name = path.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    some_file = table.select("_metadata.file_name").first()
+    if some_file and some_file[0] == name:
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available with ``handler(batch, batch_id)``, then stop."""
-    q = (
-        stream.writeStream.foreachBatch(handler)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (
+            stream.writeStream.foreachBatch(handler)
+            .outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
@@ -141,12 +156,11 @@ def first_seen_postings(spark: SparkSession, postings_path: str, sink: str, chec
 
 
 # ---- delivered files ----------------------------------------------------------------------------
-def ingest_posting_files(spark: SparkSession, lines_path: str, table: str, quarantine: str, checkpoint: str) -> DataFrame:
-    """Ingest delivered files as they land: valid rows to ``table``, failing lines to ``quarantine``.
+def ingest_posting_files(spark: SparkSession, lines_path: str, base: str, checkpoint: str) -> DataFrame:
+    """Ingest delivered files as they land into the ingest folder ``base``; returns its postings.
 
-    All lines of a file arrive in one batch. A file already present in either
-    output is skipped, so a replayed batch or a restart never adds it twice.
+    All lines of a file arrive in one batch. Files of finished batches are
+    skipped, so a replayed batch or a restart never adds one twice.
     """
-    run(stream_of(spark, lines_path), lambda df, bid: posting_files.ingest(df, table, quarantine), checkpoint)
-    return spark.read.parquet(table)
-
+    run(stream_of(spark, lines_path), lambda df, bid: posting_files.ingest(df, base), checkpoint)
+    return posting_files.ingested(spark, base)

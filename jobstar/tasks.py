@@ -268,7 +268,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_job_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job ids shared by several staged rows under the collation."""
-    return quality.check_job_id_unique(_warehouse(spark, data_dir))
+    return quality.check_job_id_unique(read_postings(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,6 +311,22 @@ def dimension_key_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dimension_key_density(load.Build(read_postings(spark, data_dir)))
 
 
+# ---- trends for market reports ---------------------------------------------------------------
+def employer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each year's postings are concentrated on the largest employers."""
+    return reports.employer_concentration(_warehouse(spark, data_dir))
+
+
+def salary_trend_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median salary per job title and year, with its change."""
+    return reports.salary_trend_by_title(_warehouse(spark, data_dir))
+
+
+def title_risk_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each title's mean automation risk between its first and last year."""
+    return reports.title_risk_drift(_warehouse(spark, data_dir))
+
+
 # ---- loads and exports ---------------------------------------------------------------------
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked, all-or-nothing load of the twelve tables, with row counts."""
@@ -331,17 +347,15 @@ def fact_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, typed postings from the delivered CSV lines, written and read back."""
     work = new_work_dir(spark, "ingest")
-    table, quarantine = f"{work}/postings", f"{work}/quarantine"
-    posting_files.ingest(read_lines(spark, data_dir), table, quarantine)
-    return spark.read.parquet(table)
+    posting_files.ingest(read_lines(spark, data_dir), work)
+    return posting_files.ingested(spark, work)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the file ingest: failing lines with the first rule they break."""
     work = new_work_dir(spark, "ingest")
-    table, quarantine = f"{work}/postings", f"{work}/quarantine"
-    posting_files.ingest(read_lines(spark, data_dir), table, quarantine)
-    return spark.read.parquet(quarantine)
+    posting_files.ingest(read_lines(spark, data_dir), work)
+    return posting_files.quarantined(spark, work)
 
 
 def file_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,6 +398,11 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.history(read_postings(spark, data_dir), read_revisions(spark, data_dir))
 
 
+def stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose industry moved to another AI adoption stage between revisions."""
+    return rev.stage_changes(posting_history(spark, data_dir))
+
+
 def revision_activity_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts, deletes and postings touched per ISO week of the change feed."""
     return rev.activity_by_week(read_revisions(spark, data_dir))
@@ -425,9 +444,7 @@ def stream_first_seen_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_posting_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered files ingested as a file stream into postings and quarantine."""
     work = new_work_dir(spark, "file_stream")
-    return streams.ingest_posting_files(
-        spark, table_path(data_dir, "posting_lines"), f"{work}/postings", f"{work}/quarantine", f"{work}/checkpoint"
-    )
+    return streams.ingest_posting_files(spark, table_path(data_dir, "posting_lines"), f"{work}/ingest", f"{work}/checkpoint")
 
 
 # ---- models --------------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobstar.plans import quality
 from jobstar.plans.load import Build
@@ -115,3 +116,36 @@ def test_every_violation_kind_is_reported_and_blocks_the_load(spark, tmp_path):
     with pytest.raises(ValueError):
         warehouse_load(staged(spark, rows, {}), str(tmp_path / "wh"))
     assert not (tmp_path / "wh").exists() or not any((tmp_path / "wh").glob("load-*"))
+
+
+def test_broken_keys_are_reported(spark):
+    build = Build(staged(spark))
+    industry = build.tables["Dim_Industry"]
+    # The first row again, and one without a key.
+    again = industry.where("Industry_Key = 1")
+    build.tables["Dim_Industry"] = industry.unionByName(again).unionByName(again.withColumn("Industry_Key", F.lit(None).cast("long")))
+    assert {tuple(r) for r in quality.constraint_report(build).collect()} == {
+        ("Dim_Industry", "primary_key", "Industry_Key", "1", 2),
+        ("Dim_Industry", "primary_key", "Industry_Key", None, 1),
+        ("Dim_Industry", "not_null", "Industry_Key", None, 1),
+    }
+    assert [tuple(r) for r in quality.check_not_null(build).collect()] == [("Dim_Industry", "Industry_Key", 1)]
+
+
+def test_readers_keep_the_old_load_until_the_next_is_whole(spark, tmp_path, monkeypatch):
+    from jobstar.plans import load
+
+    base = str(tmp_path / "wh")
+    load.warehouse_load(staged(spark), base)
+    before = load.current_folder(spark, base)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(load, "publish", stop)
+        with pytest.raises(RuntimeError):
+            load.warehouse_load(staged(spark), base)
+    assert load.current_folder(spark, base) == before
+    load.warehouse_load(staged(spark), base)
+    assert load.current_folder(spark, base) != before

@@ -62,14 +62,37 @@ def test_rules_in_order(spark):
 def test_rerun_adds_nothing_and_retry_copy_is_its_own_file(spark, tmp_path):
     files = {"x.csv": [HEADER, GOOD], "x.retry.csv": [HEADER, GOOD], "y.csv": [HEADER, GOOD.replace("JP-1", "JP-7")]}
     lines = lines_df(spark, files)
-    table, quarantine = str(tmp_path / "postings"), str(tmp_path / "quarantine")
-    posting_files.ingest(lines, table, quarantine)
-    posting_files.ingest(lines, table, quarantine)
-    assert spark.read.parquet(table).count() == 3
+    base = str(tmp_path / "ingest")
+    posting_files.ingest(lines, base)
+    posting_files.ingest(lines, base)
+    assert posting_files.ingested(spark, base).count() == 3
     copies = {r["file_name"]: (r["original"], r["copies"]) for r in posting_files.redelivered(lines).collect()}
     assert copies == {"x.csv": ("x.csv", 2), "x.retry.csv": ("x.csv", 2)}
 
 
+def test_run_stopped_before_its_end_loses_and_repeats_nothing(spark, tmp_path):
+    bad = GOOD.replace(",2016,", ",,")
+    first = lines_df(spark, {"x.csv": [HEADER, GOOD, bad]})
+    both = lines_df(spark, {"x.csv": [HEADER, GOOD, bad], "y.csv": [HEADER, bad, GOOD]})
+    base = str(tmp_path / "ingest")
+    posting_files.ingest(first, base)
+    # A batch whose lines were written, but not the names of its files.
+    posting_files.parsed_lines(lines_df(spark, {"y.csv": [HEADER, GOOD]})).write.parquet(f"{base}/lines/batch=2")
+    assert posting_files.ingested(spark, base).count() == 1
+    posting_files.ingest(both, base)
+    good = {(r["file_name"], r["line_no"]) for r in posting_files.ingested(spark, base).collect()}
+    failed = sorted((r["file_name"], r["line_no"], r["reason"], r["line"]) for r in posting_files.quarantined(spark, base).collect())
+    assert good == {("x.csv", 2), ("y.csv", 3)}
+    assert failed == [("x.csv", 3, "missing_year", bad), ("y.csv", 2, "missing_year", bad)]
+
+
+def test_redelivered_files_match_in_order_and_length(spark):
+    other = GOOD.replace("JP-1", "JP-2")
+    files = {"a": [HEADER, GOOD, other], "b": ["other header", GOOD, other], "c": [HEADER, other, GOOD], "d": [HEADER, GOOD], "e": [HEADER], "f": [HEADER]}
+    found = {tuple(r) for r in posting_files.redelivered(lines_df(spark, files)).collect()}
+    assert found == {("a", "a", 2), ("b", "a", 2), ("e", "e", 2), ("f", "e", 2)}
+
+
 def test_file_stream_equals_batch_ingest(spark, data_root):
     from jobstar import tasks
 
