@@ -25,3 +25,21 @@ def components(links: DataFrame) -> DataFrame:
         roots = after.select("node", "root")
         if after.where("old != root").isEmpty():
             return roots
+
+
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``roots`` after more links (``a``, ``b``).
+
+    Only links between different components are followed, so the work grows
+    with what is new, not with all links so far.
+    """
+    sides = [roots.select(F.col("node").alias(c), F.col("root").alias(f"r{c}")) for c in "ab"]
+    ends = links.join(sides[0], "a", "left").join(sides[1], "b", "left").select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b"))
+    between = written(ends.where("a != b").distinct(), "links-between")
+    if between.isEmpty():
+        return roots
+    merged = components(between)
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("to")), "root", "left")
+    moved = moved.select("node", F.coalesce("to", "root").alias("root"))
+    # A component's former root is in both tables, with the same new root.
+    return written(moved.union(merged).distinct(), "roots")
