@@ -1,14 +1,17 @@
 """Conversations from messages that quote each other.
 
 Replies repeat what they answer behind quote marks, one mark for each level.
-Messages are split into passages, runs of lines of one level. The normalised
-text of each quoted passage is hashed and joined to the latest earlier message
-that wrote the same passage itself; the message behind a reply's first-level
-quotes is its parent. Following the parents leads to the first message of the
-conversation, in a number of joins that grows with the logarithm of its length.
-
-A passage that very many messages share is cut into slices of time. Each slice
-looks up its own passages and takes over the last one from before, so no task
+A reply may repeat all of a message, a part of it, or its lines one by one
+between the answers. So messages are taken apart into units: all lines of one
+level, runs of them, paragraphs, neighbouring lines and single lines. The
+normalised text of each quoted unit is hashed and joined to the latest earlier
+message that wrote the same unit itself. Of those messages, the one that wrote
+most of a reply's first-level units is its parent. Following the parents leads
+to the first message of the conversation, in a number of joins that grows with
+the logarithm of its length.
+
+A unit that very many messages share is cut into slices of time. Each slice
+looks up its own units and takes over the last one from before, so no task
 holds all of them. Everything is DataFrame operations, without Python in tasks.
 """
 
@@ -24,26 +27,30 @@ SLICES = 1024
 
 
 def quote_lines(text: str = "text") -> Column:
-    """The lines of a message with their quote ``level`` (0: its own) and the ``line`` without marks.
+    """The lines of a message with their quote ``level`` (0: its own), the ``line`` without marks, and whether it is ``first`` after a blank one.
 
     Blank lines and lines that only introduce a quote ("On ... wrote:") are left out.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n")
     levels = F.transform(
         lines,
-        lambda line: F.struct(
+        lambda line, i: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), " ", "")).alias("level"),
             F.trim(F.regexp_replace(line, MARKS, "")).alias("line"),
+            F.coalesce(F.get(lines, i - 1).rlike(r"^[ >]*$"), F.lit(True)).alias("first"),
         ),
     )
     return F.filter(levels, lambda x: (x["line"] != "") & ~x["line"].rlike(r"^On .* wrote:$"))
 
 
-def passages(lines: Column) -> Column:
-    """Runs of lines of one level, each with its ``level`` and its lines as ``passage``."""
-    starts = F.filter(
-        F.transform(lines, lambda x, i: F.when((i == 0) | (F.get(lines, i - 1)["level"] != x["level"]), i).otherwise(-1)), lambda i: i >= 0
-    )
+def passages(lines: Column, paragraphs: bool = False) -> Column:
+    """Runs of lines of one level, each with its ``level`` and its lines as ``passage``; blank lines end ``paragraphs`` too."""
+
+    def begins(x: Column, i: Column) -> Column:
+        other = (i == 0) | (F.get(lines, i - 1)["level"] != x["level"])
+        return F.when(other | x["first"] if paragraphs else other, i).otherwise(-1)
+
+    starts = F.filter(F.transform(lines, begins), lambda i: i >= 0)
     return F.transform(
         starts,
         lambda i, k: F.struct(
@@ -53,8 +60,22 @@ def passages(lines: Column) -> Column:
     )
 
 
+def units(lines: Column) -> Column:
+    """The distinct units of a message, each with its ``level`` and the ``hash`` of its text without regard to case and spacing."""
+    unit = lambda level, text: F.struct(level.alias("level"), text.alias("passage"))
+    levels = F.transform(
+        F.array_distinct(lines["level"]), lambda n: unit(n, F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == n), lambda x: x["line"]), "\n"))
+    )
+    following = lambda x, i: F.when(F.get(lines, i + 1)["level"] == x["level"], F.concat(x["line"], F.lit("\n"), F.get(lines, i + 1)["line"]))
+    pairs = F.filter(F.transform(lines, lambda x, i: unit(x["level"], following(x, i))), lambda x: x["passage"].isNotNull())
+    single = F.transform(lines, lambda x: unit(x["level"], x["line"]))
+    every = F.concat(levels, passages(lines), passages(lines, paragraphs=True), pairs, single)
+    plain = lambda text: F.lower(F.regexp_replace(text, r"\s+", " "))
+    return F.array_distinct(F.transform(every, lambda x: F.struct(x["level"].alias("level"), F.unhex(F.md5(plain(x["passage"]))).alias("hash"))))
+
+
 def latest_writer(rows: DataFrame) -> DataFrame:
-    """Each quoted passage with ``source``, the last message before it that wrote the passage itself.
+    """Each quoted unit with ``source``, the last message before it that wrote the unit itself.
 
     ``rows`` has ``hash``, ``sent``, ``message_id`` and ``level``.
     """
@@ -70,25 +91,41 @@ def latest_writer(rows: DataFrame) -> DataFrame:
     return found.select("message_id", "level", F.coalesce("inside", "before").alias("source"))
 
 
+def sources(rows: DataFrame) -> DataFrame:
+    """``message_id`` and ``source``, the earlier message that wrote most of the units of its shallowest level that anyone wrote.
+
+    Equal numbers go to the later message. ``rows`` is that of ``latest_writer``.
+    """
+    found = latest_writer(rows).where("source is not null").groupBy("message_id").agg(F.collect_set(F.struct("level", "source")).alias("found"))
+    level = F.array_min("found")["level"]
+    found = found.select("message_id", level.alias("level"), F.filter("found", lambda x: x["level"] == level)["source"].alias("sources"))
+    found = written(found, "quoted-sources")
+    # Only where the units name several messages are those compared.
+    several = found.where(F.size("sources") > 1).select("message_id", "level", F.explode("sources").alias("source"))
+    quoted = several.join(rows.select("message_id", "level", "hash"), ["message_id", "level"]).select("message_id", "source", "hash")
+    own = rows.where("level = 0").select(F.col("message_id").alias("writer"), F.col("hash").alias("own"))
+    shared = quoted.join(own, (F.col("source.message_id") == F.col("writer")) & (F.col("hash") == F.col("own")))
+    shared = shared.groupBy("message_id", "source").agg(F.count(F.lit(1)).alias("units"))
+    most = shared.groupBy("message_id").agg(F.max(F.struct("units", "source"))["source"].alias("source"))
+    return found.where(F.size("sources") == 1).select("message_id", F.get("sources", F.lit(0)).alias("source")).union(most)
+
+
 def conversations(messages: DataFrame) -> DataFrame:
     """One row per message: ``conversation_id``, ``turn``, ``message_id``, ``parent_id``, ``sent`` and ``text`` without quotes.
 
     ``messages`` has ``message_id``, ``sent`` (a whole number that grows with
     time) and ``text``. A conversation is named after its first message, where
     ``turn`` is 0; a reply's turn is one more than its parent's, and replies to
-    one message follow each other by ``sent``. Messages without quotes, or
-    whose quotes nobody wrote before, start conversations. Rows without an id
+    one message follow each other by ``sent``. Messages
+    without quotes, or whose quotes nobody wrote before, start conversations. Rows without an id
     or time are left out, rows that repeat an id count once, and a message with
     no text of its own keeps its place with an empty text.
     """
     rows = messages.where("message_id is not null and sent is not null").select("message_id", "sent", "text").dropDuplicates(["message_id"])
-    split = rows.withColumn("lines", quote_lines()).withColumn("passages", passages(F.col("lines")))
-    own = F.array_join(F.filter("passages", lambda p: p["level"] == 0)["passage"], "\n")
-    split = written(split.select("message_id", "sent", own.alias("text"), "passages"), "passages")
-    plain = F.lower(F.regexp_replace("p.passage", r"\s+", " "))
-    told = split.select("message_id", "sent", F.explode("passages").alias("p")).where("p.level < 2")
-    told = written(told.select("message_id", "sent", F.col("p.level").alias("level"), F.md5(plain).alias("hash")), "passage-hashes")
-    parents = latest_writer(told).groupBy("message_id").agg(F.max("source").alias("source"))
+    lines = rows.withColumn("lines", quote_lines())
+    own = F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n")
+    split = written(lines.select("message_id", "sent", own.alias("text"), units(F.col("lines")).alias("units")), "units")
+    parents = sources(split.select("message_id", "sent", F.inline("units")).where("level < 2"))
     step = split.select("message_id").join(parents, "message_id", "left")
     parent = F.col("source.message_id")
     step = step.select("message_id", parent.alias("parent_id"), F.coalesce(parent, "message_id").alias("root"), F.when(parent.isNull(), 0).otherwise(1).alias("turn"))
