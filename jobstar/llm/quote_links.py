@@ -6,9 +6,10 @@ between the answers. So messages are taken apart into units: all lines of one
 level, runs of them, paragraphs, neighbouring lines and single lines. The
 normalised text of each quoted unit is hashed and joined to the latest earlier
 message that wrote the same unit itself. Of those messages, the one that wrote
-most of a reply's first-level units is its parent. Following the parents leads
-to the first message of the conversation, in a number of joins that grows with
-the logarithm of its length.
+most of a reply's first-level units is its parent; where nobody wrote any of
+them, deeper quotes tell which earlier message the reply belongs to. Following
+the parents leads to the first message of the conversation, in a number of
+joins that grows with the logarithm of its length.
 
 A unit that very many messages share is cut into slices of time. Each slice
 looks up its own units and takes over the last one from before, so no task
@@ -32,12 +33,13 @@ def quote_lines(text: str = "text") -> Column:
     Blank lines and lines that only introduce a quote ("On ... wrote:") are left out.
     """
     lines = F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n")
-    levels = F.transform(
+    levels = F.zip_with(
         lines,
-        lambda line, i: F.struct(
+        F.concat(F.array(F.lit("")), lines),
+        lambda line, before: F.struct(
             F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), " ", "")).alias("level"),
             F.trim(F.regexp_replace(line, MARKS, "")).alias("line"),
-            F.coalesce(F.get(lines, i - 1).rlike(r"^[ >]*$"), F.lit(True)).alias("first"),
+            before.rlike(r"^[ >]*$").alias("first"),
         ),
     )
     return F.filter(levels, lambda x: (x["line"] != "") & ~x["line"].rlike(r"^On .* wrote:$"))
@@ -51,27 +53,33 @@ def passages(lines: Column, paragraphs: bool = False) -> Column:
         return F.when(other | x["first"] if paragraphs else other, i).otherwise(-1)
 
     starts = F.filter(F.transform(lines, begins), lambda i: i >= 0)
-    return F.transform(
+    ends = F.concat(F.slice(starts, 2, 1 << 30), F.array(F.size(lines)))
+    return F.zip_with(
         starts,
-        lambda i, k: F.struct(
-            F.get(lines, i)["level"].alias("level"),
-            F.array_join(F.slice(lines, i + 1, F.coalesce(F.get(starts, k + 1), F.size(lines)) - i)["line"], "\n").alias("passage"),
-        ),
+        F.slice(ends, 1, F.size(starts)),
+        lambda i, end: F.struct(F.get(lines, i)["level"].alias("level"), F.array_join(F.slice(lines, i + 1, end - i)["line"], " ").alias("passage")),
     )
 
 
+def plain(lines: Column) -> Column:
+    """The lines without regard to case and spacing."""
+    text = lambda x: F.lower(F.trim(F.regexp_replace(x["line"], r"\s+", " ")))
+    return F.transform(lines, lambda x: F.struct(x["level"].alias("level"), text(x).alias("line"), x["first"].alias("first")))
+
+
 def units(lines: Column) -> Column:
-    """The distinct units of a message, each with its ``level`` and the ``hash`` of its text without regard to case and spacing."""
-    unit = lambda level, text: F.struct(level.alias("level"), text.alias("passage"))
-    levels = F.transform(
-        F.array_distinct(lines["level"]), lambda n: unit(n, F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == n), lambda x: x["line"]), "\n"))
+    """The distinct units of a message's plain lines, each with its ``level`` and the ``hash`` of its text."""
+    told = lambda level, text: F.concat_ws(" ", level, text)
+    levels = F.transform(F.array_distinct(lines["level"]), lambda n: told(n, F.array_join(F.filter(lines, lambda x: x["level"] == n)["line"], " ")))
+    runs = F.transform(F.concat(passages(lines), passages(lines, paragraphs=True)), lambda x: told(x["level"], x["passage"]))
+    following = F.slice(lines, 2, 1 << 30)
+    pairs = F.zip_with(lines, following, lambda x, y: F.when(x["level"] == y["level"], told(x["level"], F.concat_ws(" ", x["line"], y["line"]))))
+    single = F.transform(lines, lambda x: told(x["level"], x["line"]))
+    every = F.array_distinct(F.array_compact(F.concat(levels, runs, pairs, single)))
+    level = lambda x: F.substring_index(x, " ", 1)
+    return F.transform(
+        every, lambda x: F.struct(level(x).cast("int").alias("level"), F.unhex(F.md5(F.substr(x, F.length(level(x)) + 2))).alias("hash"))
     )
-    following = lambda x, i: F.when(F.get(lines, i + 1)["level"] == x["level"], F.concat(x["line"], F.lit("\n"), F.get(lines, i + 1)["line"]))
-    pairs = F.filter(F.transform(lines, lambda x, i: unit(x["level"], following(x, i))), lambda x: x["passage"].isNotNull())
-    single = F.transform(lines, lambda x: unit(x["level"], x["line"]))
-    every = F.concat(levels, passages(lines), passages(lines, paragraphs=True), pairs, single)
-    plain = lambda text: F.lower(F.regexp_replace(text, r"\s+", " "))
-    return F.array_distinct(F.transform(every, lambda x: F.struct(x["level"].alias("level"), F.unhex(F.md5(plain(x["passage"]))).alias("hash"))))
 
 
 def latest_writer(rows: DataFrame) -> DataFrame:
@@ -116,7 +124,8 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id``, ``sent`` (a whole number that grows with
     time) and ``text``. A conversation is named after its first message, where
     ``turn`` is 0; a reply's turn is one more than its parent's, and replies to
-    one message follow each other by ``sent``. Messages
+    one message follow each other by ``sent``. Where nobody wrote what a reply
+    quotes first-hand, its parent is the writer of its next deeper quotes. Messages
     without quotes, or whose quotes nobody wrote before, start conversations. Rows without an id
     or time are left out, rows that repeat an id count once, and a message with
     no text of its own keeps its place with an empty text.
@@ -124,17 +133,19 @@ def conversations(messages: DataFrame) -> DataFrame:
     rows = messages.where("message_id is not null and sent is not null").select("message_id", "sent", "text").dropDuplicates(["message_id"])
     lines = rows.withColumn("lines", quote_lines())
     own = F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n")
-    split = written(lines.select("message_id", "sent", own.alias("text"), units(F.col("lines")).alias("units")), "units")
-    parents = sources(split.select("message_id", "sent", F.inline("units")).where("level < 2"))
+    split = lines.select("message_id", "sent", own.alias("text"), plain(F.col("lines")).alias("plain"))
+    split = written(split.select("message_id", "sent", "text", units(F.col("plain")).alias("units")), "units")
+    parents = sources(split.select("message_id", "sent", F.inline("units")))
     step = split.select("message_id").join(parents, "message_id", "left")
     parent = F.col("source.message_id")
     step = step.select("message_id", parent.alias("parent_id"), F.coalesce(parent, "message_id").alias("root"), F.when(parent.isNull(), 0).otherwise(1).alias("turn"))
-    while True:
-        # Everyone jumps to where the message they point to points.
-        step = written(step, "roots")
-        ahead = step.where("turn > 0").select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
-        jumped = step.join(ahead, "root", "left")
-        if jumped.where("next is not null").isEmpty():
-            break
-        step = jumped.select("message_id", "parent_id", F.coalesce("next", "root").alias("root"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"))
-    return split.join(step, "message_id").select(F.col("root").alias("conversation_id"), "turn", "message_id", "parent_id", "sent", "text")
+    columns = step.columns
+    step = written(step, "parents")
+    settled, open_ = step.where("turn = 0"), step.where("turn > 0")
+    while not open_.isEmpty():
+        # Everyone who does not point to a first message yet jumps to where the message they point to points.
+        ahead = settled.where("turn > 0").union(open_).select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
+        jumped = written(open_.join(ahead, "root", "left"), "roots")
+        settled = settled.union(jumped.where("next is null").select(columns))
+        open_ = jumped.where("next is not null").select("message_id", "parent_id", F.col("next").alias("root"), (F.col("turn") + F.col("more")).alias("turn"))
+    return split.join(settled, "message_id").select(F.col("root").alias("conversation_id"), "turn", "message_id", "parent_id", "sent", "text")
