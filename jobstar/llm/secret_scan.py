@@ -1,12 +1,12 @@
 """Secret scans: patterns of credentials, and random-looking strings by sliding-window entropy.
 
 Three patterns find assigned passwords and tokens, access keys and long
-hexadecimal strings. Besides, every long run of key characters with letters
-and digits is a candidate: a window slides over it, and its Shannon entropy
-follows from the counts of the character that enters and the one that leaves.
-Where it reaches what random characters of the candidate's class would show,
-a span is added, unless the candidate is on the allow list or a pattern has
-found it already.
+hexadecimal strings. Besides, long runs of key characters are candidates. Paths
+and assignments join keys to words, so words, identifiers and what a pattern
+finds are cut out of a run first. A window slides over each part that is left,
+and its Shannon entropy follows from the counts of the character that enters and
+the one that leaves. Where it reaches what random characters of the part's
+class would show, a span is added, unless the span itself holds a placeholder.
 
 Everything is an expression on one row: no shuffle, no Python in tasks.
 """
@@ -26,10 +26,17 @@ PATTERNS = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 0, 20), "hex": (HEX, 0,
 
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+CAMEL = r"[A-Z]?[a-z]+(?:[A-Z][a-z]+)*+"
+# Words of up to 19 letters between other characters; longer ones are judged by their entropy.
+WORD = rf"(?<![A-Za-z0-9])(?=[A-Za-z]{{4,19}}(?![A-Za-z0-9]))(?:{CAMEL}|[A-Z]+)(?![A-Za-z0-9])[/_=-]*+"
+UUID = r"(?<![A-Za-z0-9])(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![A-Za-z0-9])"
+CUT = rf"{UUID}|{ACCESS}|{HEX}|{WORD}|=(?=[^=])"
+# Either something to cut out, or a part up to the next cut as group 1.
+PART = rf"{CUT}|((?:(?!{CUT})[A-Za-z0-9+/_=-])++)"
 # Character classes with the entropy, in bits, that 20 random characters of the class rarely fall short of.
-CLASSES = {r"^[0-9a-fA-F]+$": 2.9, r"^[0-9a-z_-]+$": 3.5, r"^[0-9A-Z_-]+$": 3.5, r"": 3.7}
-# Identifiers in the form of UUIDs, and placeholders.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|example|sample|dummy|placeholder|0123456789|abcdefghij"
+# Letters of one case, or in the form of joined words, must show more than words do.
+CLASSES = {rf"^(?:[a-z+/_=-]+|[A-Z+/_=-]+|{CAMEL})$": 4.05, r"^[0-9a-fA-F]+$": 2.9, r"^[0-9a-z_-]+$": 3.5, r"^[0-9A-Z_-]+$": 3.5, r"": 3.7}
+PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|0123456789|abcdefghij"
 
 SPAN = "array<struct<start:int,place:int,kind:string,end:int,value:string>>"
 
@@ -89,17 +96,25 @@ def random_part(value: Column) -> Column:
 
 def entropy_spans(text: Column, base: Column) -> Column:
     """Spans of kind ``entropy`` that do not overlap those of ``base``."""
-    runs = spans(text, CANDIDATE, 0, WINDOW, "entropy", len(PATTERNS))
-    mixed = F.filter(runs, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~s["value"].rlike(ALLOWED))
-    new = F.filter(mixed, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    scored = F.transform(new, lambda s: F.struct(s.alias("s"), random_part(s["value"]).alias("r")))
-    return F.transform(
-        F.filter(scored, lambda x: x["r"]["last"] > 0),
-        lambda x: F.struct(
-            (x["s"]["start"] + x["r"]["first"] - WINDOW).alias("start"), x["s"]["place"].alias("place"), x["s"]["kind"].alias("kind"),
-            (x["s"]["start"] + x["r"]["last"]).alias("end"), x["s"]["value"].alias("value"),
-        ),
+    place = len(PATTERNS)
+
+    def moved(s: Column, value: Column, first: Column, end: Column) -> Column:
+        return F.struct(
+            (s["start"] + first).alias("start"), F.lit(place).alias("place"), F.lit("entropy").alias("kind"), (s["start"] + end).alias("end"), value.alias("value")
+        )
+
+    runs = spans(text, CANDIDATE, 0, WINDOW, "entropy", place)
+    parts = F.flatten(
+        F.transform(runs, lambda r: F.transform(spans(r["value"], PART, 1, WINDOW, "entropy", place), lambda p: moved(r, p["value"], p["start"], p["end"])))
     )
+    scored = F.transform(F.filter(parts, lambda s: s["value"].rlike("[A-Za-z]")), lambda s: F.struct(s.alias("s"), random_part(s["value"]).alias("r")))
+
+    def span(x: Column) -> Column:
+        first, last = x["r"]["first"] - WINDOW, x["r"]["last"]
+        return moved(x["s"], F.substring(x["s"]["value"], first + 1, last - first), first, last)
+
+    found = F.transform(F.filter(scored, lambda x: x["r"]["last"] > 0), span)
+    return F.filter(found, lambda s: ~s["value"].rlike(PLACEHOLDER) & ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
