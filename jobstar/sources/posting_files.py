@@ -168,11 +168,12 @@ def redelivered(lines: DataFrame) -> DataFrame:
 
 
 # ---- ingest ------------------------------------------------------------------------------------
-# Under an ingest folder: the parsed lines of every batch, and the names of the files each finished batch held.
+# Under an ingest folder: the parsed lines of every batch, the header lines it held, and the names of the files of each finished batch.
 PARSED_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", IntegerType()), StructField("line", StringType()),
      StructField("blank", BooleanType()), StructField("reason", StringType()), *POSTING_FIELDS, StructField("batch", LongType())]
 )
+HEADER_SCHEMA = "file_name string, line_no int, line string, batch long"
 FINISHED_SCHEMA = "file_name string, batch long"
 
 
@@ -192,8 +193,10 @@ def last_batch(spark: SparkSession, base: str) -> int:
 
 
 def ingest(lines: DataFrame, base: str) -> None:
-    """Add the lines of files not ingested before to the ingest folder ``base``, as its next batch.
+    """Add the lines not ingested before to the ingest folder ``base``, as its next batch.
 
+    A file may arrive in several batches. Its header is kept for its later
+    lines; lines that came before their header are parsed again with it.
     Valid and failing lines are written together, then the names of the
     batch's files. Readers see finished batches only, and a run that stopped
     before that last step is replaced by the next one, so no line is lost or
@@ -201,12 +204,18 @@ def ingest(lines: DataFrame, base: str) -> None:
     One ingest at a time may write to a folder.
     """
     spark = lines.sparkSession
-    finished = _stored(spark, f"{base}/finished", FINISHED_SCHEMA).select("file_name")
-    new = lines.join(finished, "file_name", "left_anti")
+    place = ["file_name", "line_no"]
+    lines, known, earlier = lines.select(*place, "line"), _ingested_headers(spark, base), _ingested_lines(spark, base)
+    held = earlier.select(place).union(known.select(place)).join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    new = lines.join(held, place, "left_anti")
     if new.isEmpty():
         return
     batch = last_batch(spark, base) + 1
-    parsed_lines(new).write.mode("overwrite").parquet(f"{base}/lines/batch={batch}")
+    first = new.where("line_no = 1")
+    early = earlier.where("reason = 'header'").join(first, "file_name", "left_semi").select(*place, "line")
+    headed = known.join(new, "file_name", "left_semi").select(*place, "line")
+    parsed_lines(new.union(early).union(headed)).write.mode("overwrite").parquet(f"{base}/lines/batch={batch}")
+    first.write.mode("overwrite").parquet(f"{base}/headers/batch={batch}")
     new.select("file_name").distinct().write.mode("overwrite").parquet(f"{base}/finished/batch={batch}")
 
 
@@ -214,6 +223,10 @@ def _ingested_lines(spark: SparkSession, base: str) -> DataFrame:
     return _stored(spark, f"{base}/lines", PARSED_SCHEMA).where(F.col("batch") <= last_batch(spark, base))
 
 
+def _ingested_headers(spark: SparkSession, base: str) -> DataFrame:
+    return _stored(spark, f"{base}/headers", HEADER_SCHEMA).where(F.col("batch") <= last_batch(spark, base))
+
+
 def ingested(spark: SparkSession, base: str) -> DataFrame:
     """The typed postings of all finished batches."""
     return accepted(_ingested_lines(spark, base))
@@ -221,4 +234,7 @@ def ingested(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:
     """The failing lines of all finished batches, with the first rule each breaks."""
-    return rejected(_ingested_lines(spark, base))
+    lines, later = _ingested_lines(spark, base).alias("l"), _ingested_headers(spark, base).alias("h")
+    # Lines that came before their header count as parsed with it.
+    again = (F.col("l.file_name") == F.col("h.file_name")) & (F.col("l.reason") == "header") & (F.col("l.batch") < F.col("h.batch"))
+    return rejected(lines.join(later, again, "left_anti"))

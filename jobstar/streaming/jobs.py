@@ -159,8 +159,8 @@ def first_seen_postings(spark: SparkSession, postings_path: str, sink: str, chec
 def ingest_posting_files(spark: SparkSession, lines_path: str, base: str, checkpoint: str) -> DataFrame:
     """Ingest delivered files as they land into the ingest folder ``base``; returns its postings.
 
-    All lines of a file arrive in one batch. Files of finished batches are
-    skipped, so a replayed batch or a restart never adds one twice.
+    The lines of a file may be spread over batches. Lines of finished batches
+    are skipped, so a replayed batch or a restart never adds one twice.
     """
     run(stream_of(spark, lines_path), lambda df, bid: posting_files.ingest(df, base), checkpoint)
     return posting_files.ingested(spark, base)

@@ -86,6 +86,19 @@ def test_run_stopped_before_its_end_loses_and_repeats_nothing(spark, tmp_path):
     assert failed == [("x.csv", 3, "missing_year", bad), ("y.csv", 2, "missing_year", bad)]
 
 
+def test_files_whose_lines_arrive_in_several_batches_are_whole(spark, tmp_path):
+    bad = GOOD.replace(",2016,", ",,")
+    lines = lines_df(spark, {"x.csv": [HEADER, GOOD, bad, GOOD, bad], "y.csv": [HEADER, GOOD, bad], "z.csv": ["other", GOOD]})
+    base = str(tmp_path / "ingest")
+    late_header = "file_name = 'y.csv' and line_no = 1"
+    for part in (f"line_no < 4 and not ({late_header})", f"line_no >= 4 or {late_header}", "true"):
+        posting_files.ingest(lines.where(part), base)
+    good = sorted((r["file_name"], r["line_no"]) for r in posting_files.ingested(spark, base).collect())
+    failed = sorted((r["file_name"], r["line_no"], r["reason"]) for r in posting_files.quarantined(spark, base).collect())
+    assert good == [("x.csv", 2), ("x.csv", 4), ("y.csv", 2)]
+    assert failed == [("x.csv", 3, "missing_year"), ("x.csv", 5, "missing_year"), ("y.csv", 3, "missing_year"), ("z.csv", 2, "header")]
+
+
 def test_redelivered_files_match_in_order_and_length(spark):
     other = GOOD.replace("JP-1", "JP-2")
     files = {"a": [HEADER, GOOD, other], "b": ["other header", GOOD, other], "c": [HEADER, other, GOOD], "d": [HEADER, GOOD], "e": [HEADER], "f": [HEADER]}
