@@ -3,13 +3,14 @@
 The two halves of the vectors are quantised separately, so K centroids a half
 make K x K cells. A query visits cells in the order of the summed inner
 products of its halves with the cells' centroids, taken from a heap, until
-they hold a given share of all vectors; the vectors of those cells are
+they hold a given share of all distinct vectors; the vectors of those cells are
 reranked by the inner product itself, in double precision.
 
 Centroids are learnt from a bounded sample (``SAMPLE`` vectors, those with the
 smallest hashes of their ids); every vector is indexed. The share to visit
 decides the recall: vectors without clusters, whose neighbours are spread over
-all cells, need about half; clustered ones need far less.
+all cells, need 0.6 for a recall of 0.9, and 0.65 leaves a margin; clustered ones
+need far less.
 
 Queries and vectors meet in blocks of bounded size, each of which returns its
 best few for every query.
@@ -53,22 +54,25 @@ def nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return ((centroids**2).sum(axis=1) - 2 * points @ centroids.T).argmin(axis=1)
 
 
-def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float) -> np.ndarray:
+def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: float, rows: np.ndarray, least: int) -> np.ndarray:
     """Which cells a query visits, given its inner products with both halves' centroids.
 
+    They hold ``wanted`` distinct vectors, counted by ``sizes``, and ``least`` vectors with copies, counted by ``rows``.
+
     Pairs of centroids leave the heap by falling sum; a pair enters it once
     both pairs before it have left, so only the border of the visited pairs is held.
     """
     a, b = np.argsort(-first, kind="stable"), np.argsort(-second, kind="stable")
     fa, sb = (-first[a]).tolist(), (-second[b]).tolist()
-    held = sizes.reshape(len(a), len(b))[np.ix_(a, b)].tolist()
+    held, copies = (n.reshape(len(a), len(b))[np.ix_(a, b)].tolist() for n in (sizes, rows))
     reached = [0] * (len(a) + 1)  # pairs that have left, per row
     seen = np.zeros((len(a), len(b)), bool)
-    heap, total = [(fa[0] + sb[0], 0, 0)], 0
-    while heap and total < wanted:
+    heap, total, every = [(fa[0] + sb[0], 0, 0)], 0, 0
+    while heap and (total < wanted or every < least):
         _, i, j = heapq.heappop(heap)
         seen[a[i], b[j]] = True
         total += held[i][j]
+        every += copies[i][j]
         reached[i] = j + 1
         if i + 1 < len(a) and reached[i + 1] == j:
             heapq.heappush(heap, (fa[i + 1] + sb[j], i + 1, j))
@@ -103,7 +107,7 @@ def best(group: tuple, queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table
 
 
 def neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = 32, share: float = 0.5, id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = 32, share: float = 0.65, id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of the ``k`` nearest found for each query.
 
@@ -131,15 +135,16 @@ def neighbours(
 
     kind = usable_rows.schema["vector"].dataType.simpleString()
     placed = usable_rows.mapInArrow(place, f"id long, vector {kind}, asks boolean, cell int")
-    sizes = np.zeros(len(books[0]) * len(books[1]), np.int64)
-    for cell, n in placed.groupBy("cell").count().collect():  # one row per cell
-        sizes[cell] = n
+    sizes, copies = np.zeros((2, len(books[0]) * len(books[1])), np.int64)
+    distinct = placed.groupBy("cell", F.xxhash64("vector").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    for cell, different, n in distinct.groupBy("cell").agg(F.count(F.lit(1)), F.sum("n")).collect():  # one row per cell
+        sizes[cell], copies[cell] = different, n
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = matrix(batch.column("vector")).reshape(len(batch), -1)
             first, second = x[:, :half] @ books[0].T, x[:, half:] @ books[1].T
-            cells = [np.packbits(visit(a, b, sizes, share * total)).tobytes() for a, b in zip(first, second)]
+            cells = [np.packbits(visit(a, b, sizes, share * sizes.sum(), copies, k + 1)).tobytes() for a, b in zip(first, second)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cells, pa.binary())], ["id", "vector", "cells"])
 
     asked = usable_rows.where("asks").select("id", "vector")

@@ -53,6 +53,22 @@ def test_without_labels_nothing_is_rejected(labelled):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_neighbours_are_found_among_copies_and_in_small_tables(spark):
+    rng = np.random.default_rng(8)
+    read = lambda x: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    few = multi_index.neighbours(read(rng.normal(size=(25, 16))), F.lit(True))
+    assert few.count() == 25 * 20
+    vectors = rng.normal(size=(1500, 16))
+    vectors[1000:] = vectors[7]
+    found = {(r["query_id"], r["id"]) for r in multi_index.neighbours(read(vectors), F.col("vec_id") % 10 == 0).collect()}
+    hits = []
+    for q in range(0, 1000, 10):
+        scores = (vectors * vectors[q]).sum(axis=1)
+        want = sorted((i for i in range(1500) if i != q), key=lambda i: (-scores[i], i))[:20]
+        hits += [(q, i) in found for i in want]
+    assert np.mean(hits) >= 0.9
+
+
 def test_neighbours_equal_brute_force_where_all_cells_are_visited(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 6)).round(3)
