@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstar.llm import bpe_codec, exact_dedup, language_id, mixing, multi_index, order_minhash, secret_scan, token_counts, toxicity
+from jobstar.llm import bpe_codec, exact_dedup, exact_topk, language_id, mixing, multi_index, order_minhash, secret_scan, token_counts, toxicity
 from jobstar.session import table_path
 
 
@@ -32,6 +32,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors with the largest whole-number inner product for every hundredth vector."""
+    found = exact_topk.top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     tokens = bpe_codec.read_ranks(vocabulary("byte_bpe_multi_50k.tiktoken"))
