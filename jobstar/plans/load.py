@@ -5,7 +5,8 @@ facts are never appended against rebuilt dimensions: every load numbers all
 tables from scratch and writes them into a fresh folder under the output
 location. A small log names the folder of each complete load; an entry is
 added only after every table has been written, so readers that follow the
-newest entry never see a half-written warehouse, nor one that is gone.
+newest entry never see a half-written warehouse, nor one that is gone. An entry
+may extend an earlier one, whose rows then count as well.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from jobstar.session import new_work_dir
 
 RAW_MEASURES = [f"raw_{src}" for src, _, _, _ in MEASURES]
 POINTER = "loads"
-LOG_SCHEMA = "published long, folder string"
+LOG_SCHEMA = "published long, folder string, extends string"
+SEEDED = ["Dim_IndustryAI", "Dim_JobDisplacement", "Dim_Skill", "Dim_AI_Level"]
+LOADED = "loaded_records"  # beside the tables: the staged rows that a load has seen
 
 
 class Build:
@@ -35,10 +38,11 @@ class Build:
     The numbered facts are computed once (their numbering reads a written table),
     and the bridge is derived from the same rows, so ``Job_Key`` agrees.
     ``fact_raw`` keeps each fact's unrounded measures for the range check.
+    ``wh`` may be a warehouse that builds on earlier rows.
     """
 
-    def __init__(self, postings: DataFrame):
-        self.wh = Warehouse(postings)
+    def __init__(self, postings: DataFrame, wh: Warehouse | None = None):
+        self.wh = wh or Warehouse(postings)
         self.spark = postings.sparkSession
         numbered = self.wh.numbered_facts(keep=SKILL_COLUMNS + RAW_MEASURES)
         self.fact_raw = numbered
@@ -72,23 +76,53 @@ class Build:
 def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
     """Write each table as Parquet under ``folder``; returns table -> path."""
     paths = {}
-    for name in TABLE_ORDER:
+    for name in [n for n in TABLE_ORDER if n in tables]:
         path = f"{folder}/{name}"
         tables[name].select(*TABLES[name][0].names).write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 
 
-def publish(spark: SparkSession, base: str, folder: str) -> None:
+def publish(spark: SparkSession, base: str, folder: str, extends: str | None = None) -> None:
     """Point readers at ``folder`` by adding an entry to the load log under ``base``; earlier entries stay."""
-    entry = spark.createDataFrame([(time.time_ns(), folder)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(time.time_ns(), folder, extends)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{base}/{POINTER}")
 
 
+def write_part(tables: dict[str, DataFrame], postings: DataFrame, base: str, extends: str | None = None) -> dict[str, str]:
+    """Write ``tables``, built from ``postings``, into a fresh folder under ``base``, then let readers see them."""
+    folder = f"{base.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
+    paths = write_tables(tables, folder)
+    if "record_id" in postings.columns:
+        postings.select("record_id").write.parquet(f"{folder}/{LOADED}")
+    publish(postings.sparkSession, base, folder, extends)
+    return paths
+
+
 def current_folder(spark: SparkSession, base: str) -> str:
     """The folder of the last complete load under ``base``."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{base}/{POINTER}")
-    return log.agg(F.max_by("folder", "published")).first()[0]
+    return current_parts(spark, base)[-1]
+
+
+def current_parts(spark: SparkSession, base: str) -> list[str]:
+    """The folders whose rows make up the warehouse under ``base``: a whole load and what extends it, in order."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{base}/{POINTER}").orderBy("published").collect()  # one row per load
+    extends, parts = {r["folder"]: r["extends"] for r in log}, [log[-1]["folder"]]
+    while extends[parts[0]]:
+        parts.insert(0, extends[parts[0]])
+    return parts
+
+
+def open_warehouse(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The twelve tables of the warehouse under ``base``; seeded ones are in its first part only."""
+    parts = current_parts(spark, base)
+    grown = lambda name: parts[:1] if name in SEEDED else parts
+    return {name: spark.read.schema(TABLES[name][0]).parquet(*[f"{part}/{name}" for part in grown(name)]) for name in TABLE_ORDER}
+
+
+def loaded_records(spark: SparkSession, base: str) -> DataFrame:
+    """``record_id`` of every staged row that the warehouse under ``base`` was built from."""
+    return spark.read.schema("record_id long").parquet(*[f"{part}/{LOADED}" for part in current_parts(spark, base)])
 
 
 def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
@@ -111,10 +145,7 @@ def warehouse_load(postings: DataFrame, base: str | None = None) -> DataFrame:
     base = base or new_work_dir(spark, "warehouse")
     build = Build(postings)
     build.check()
-    folder = f"{base.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
-    paths = write_tables(build.tables, folder)
-    publish(spark, base, folder)
-    return row_counts(spark, paths)
+    return row_counts(spark, write_part(build.tables, postings, base))
 
 
 # CSV options that keep every value as it is: RFC 4180 quoting with doubled
