@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jobstar.operators.keys import written
 
-MARKS = r"^(?:[ ]?>)*"
+MARKS = r"^(?:[ ]?>)*+"
 SLICES = 1024
 
 

@@ -25,6 +25,7 @@ HEX = r"[0-9a-f]{24,}"
 PATTERNS = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 0, 20), "hex": (HEX, 0, 24)}
 
 WINDOW = 20
+PIECE = 1000  # characters scanned at once
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 CAMEL = r"[A-Z]?[a-z]+(?:[A-Z][a-z]+)*+"
 # Words of up to 19 letters between other characters; longer ones are judged by their entropy.
@@ -64,13 +65,33 @@ def spans(text: Column, pattern: str, group: int, least: int, kind: str, place:
 
 
 def _share(n: Column) -> Column:
-    """What the n-th copy of a character adds to the sum of count x log2(count)."""
-    return F.when(n > 1, n * F.log2(n.cast("double")) - (n - 1) * F.log2((n - 1).cast("double"))).otherwise(0.0)
+    """What the n-th copy of a character in a window adds to the sum of count x log2(count)."""
+    total = [0.0, 0.0, *(i * math.log2(i) for i in range(2, WINDOW + 1))]
+    return F.get(F.array(*[F.lit(b - a) for a, b in zip([0.0, *total], total)]), n)
 
 
 def random_part(value: Column) -> Column:
-    """First and last window (by its end, from 1) of a string whose entropy reaches its class's bound; 0, 0 if none."""
+    """First and last window (by its end, from 1) of a string whose entropy reaches its class's bound; 0, 0 if none.
+
+    Finding a character takes time in proportion to its place, so a long string
+    is scanned in pieces, which overlap by all but one character of a window.
+    """
     bound = F.coalesce(*[F.when(value.rlike(c), F.lit(b)) for c, b in CLASSES.items()])
+    starts = F.sequence(F.lit(0), F.greatest(F.length(value) - WINDOW, F.lit(0)), F.lit(PIECE - WINDOW + 1))
+    # Held in a struct, a piece and its bound are worked out once and not again for every window.
+    pieces = F.transform(starts, lambda at: F.struct(at.alias("at"), F.substring(value, at + 1, F.lit(PIECE)).alias("piece"), bound.alias("bound")))
+    hits = F.transform(pieces, lambda x: F.struct(x["at"].alias("at"), random_windows(x["piece"], x["bound"]).alias("r")))
+    none = F.struct(F.lit(0).alias("first"), F.lit(0).alias("last"))
+
+    def join(state: Column, x: Column) -> Column:
+        first, last = (F.when(x["r"]["last"] > 0, x["at"] + x["r"][which]).otherwise(0) for which in ("first", "last"))
+        return F.struct(F.when(state["first"] == 0, first).otherwise(state["first"]).alias("first"), F.greatest(state["last"], last).alias("last"))
+
+    return F.aggregate(hits, none, join)
+
+
+def random_windows(value: Column, bound: Column) -> Column:
+    """``first`` and ``last`` window of one piece whose entropy reaches ``bound``; 0, 0 if none."""
 
     def copies(of: Column, first: Column, length: Column) -> Column:
         """How often a character occurs in a part of the string."""
