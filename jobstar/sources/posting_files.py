@@ -24,9 +24,9 @@ from jobstar.operators.lookup import lookup
 from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
 
 # One RFC 4180 field: quoted (doubled quotes inside) or unquoted without quotes or commas.
-# Possessive runs keep the matcher from recursing over long fields.
+# Possessive runs keep the matcher from recursing over long fields and lines.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
-WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*$"
+WELL_FORMED = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 EACH_FIELD = rf",({FIELD})"
 
 BOM = "\ufeff"  # byte-order mark some exports start with

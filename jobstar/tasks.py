@@ -17,7 +17,7 @@ from jobstar.functions.measures import (
     risk_level,
 )
 from jobstar.operators import revisions as rev
-from jobstar.plans import load, models, quality, reports
+from jobstar.plans import append, changes, deliveries, load, models, quality, reports, reskilling, similar_names
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
@@ -327,12 +327,33 @@ def title_risk_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.title_risk_drift(_warehouse(spark, data_dir))
 
 
+def similar_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers that are probably one company with a mistyped name, for review."""
+    return similar_names.similar_employers(_warehouse(spark, data_dir))
+
+
+def reskilling_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safer job titles with similar skills for each title at risk, and the skill to add."""
+    return reskilling.reskilling_paths(_warehouse(spark, data_dir))
+
+
 # ---- loads and exports ---------------------------------------------------------------------
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked, all-or-nothing load of the twelve tables, with row counts."""
     return load.warehouse_load(read_postings(spark, data_dir))
 
 
+LOADED_UNTIL = "2016-01-01 00:00:00"
+
+
+def warehouse_append(spark: SparkSession, data_dir: str, loaded_until: str = LOADED_UNTIL) -> DataFrame:
+    """The facts after postings staged from ``loaded_until`` (UTC) on are added to a warehouse of the earlier ones."""
+    postings, base = read_postings(spark, data_dir), new_work_dir(spark, "growing")
+    early = F.col("ingested_at") < F.lit(f"{loaded_until}+00:00").cast("timestamp")
+    load.warehouse_load(postings.where(early), base)
+    return append.warehouse_append(postings.where(~early), base)
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the twelve tables to CSV and prove they read back unchanged."""
     return load.csv_round_trip(read_postings(spark, data_dir))
@@ -369,6 +390,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting_files.redelivered(read_lines(spark, data_dir))
 
 
+def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse load straight from the delivered files, with an account of every file."""
+    return deliveries.load_delivered_files(read_lines(spark, data_dir))
+
+
 # ---- revision feed -------------------------------------------------------------------------------
 SNAPSHOT_AS_OF = "2020-01-01 00:00:00"
 
@@ -414,6 +440,11 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.warehouse_load(current)
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that a refresh from revised postings adds, drops or changes, and in which columns."""
+    return changes.refresh_changes(read_postings(spark, data_dir), apply_posting_revisions(spark, data_dir))
+
+
 # ---- streams -----------------------------------------------------------------------------------
 def stream_revision_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed as a stream, each revision passed on once."""
