@@ -17,7 +17,7 @@ from jobstar.functions.measures import (
     risk_level,
 )
 from jobstar.operators import revisions as rev
-from jobstar.plans import append, changes, deliveries, load, models, quality, reports, reskilling, similar_names
+from jobstar.plans import append, changes, deliveries, load, models, openings, quality, reports, reskilling, similar_names, undominated
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
@@ -337,6 +337,11 @@ def reskilling_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reskilling.reskilling_paths(_warehouse(spark, data_dir))
 
 
+def undominated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that no other title of their seniority level beats in pay, safety and demand."""
+    return undominated.undominated_titles(_warehouse(spark, data_dir))
+
+
 # ---- loads and exports ---------------------------------------------------------------------
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked, all-or-nothing load of the twelve tables, with row counts."""
@@ -424,6 +429,11 @@ def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.history(read_postings(spark, data_dir), read_revisions(spark, data_dir))
 
 
+def open_postings_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings open in each industry at the end of every day on which that changes."""
+    return openings.open_postings_over_time(posting_history(spark, data_dir))
+
+
 def stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings whose industry moved to another AI adoption stage between revisions."""
     return rev.stage_changes(posting_history(spark, data_dir))
