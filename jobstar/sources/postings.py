@@ -36,10 +36,3 @@ def raw_data(postings: DataFrame) -> DataFrame:
     Values are passed through unchanged; staging bookkeeping columns are dropped.
     """
     return postings.select(*[F.col(c) for c in RAW_COLUMNS])
-
-
-def stage(postings: DataFrame, view: str = "raw_data") -> DataFrame:
-    """Register the staged postings under ``view`` without touching the source table."""
-    df = raw_data(postings)
-    df.createOrReplaceTempView(view)
-    return df
