@@ -3,17 +3,18 @@
 The two halves of the vectors are quantised separately, so K centroids a half
 make K x K cells. A query visits cells in the order of the summed inner
 products of its halves with the cells' centroids, taken from a heap, until
-they hold a given share of all distinct vectors; the vectors of those cells are
-reranked by the inner product itself, in double precision.
+they hold a given share of all distinct vectors; the vectors of those cells, and
+no others, are scored by the inner product itself, in double precision.
 
 Centroids are learnt from a bounded sample (``SAMPLE`` vectors, those with the
 smallest hashes of their ids); every vector is indexed. The share to visit
 decides the recall: vectors without clusters, whose neighbours are spread over
-all cells, need 0.6 for a recall of 0.9, and 0.65 leaves a margin; clustered ones
-need far less.
+all cells, need 0.45 for a recall of 0.9, and 0.5 leaves a margin; clustered ones
+need far less, and larger tables, which get more centroids, somewhat less.
 
-Queries and vectors meet in blocks of bounded size, each of which returns its
-best few for every query.
+Vectors are stored by cell in blocks of bounded size, a large cell in several
+of them. A query goes to the blocks that hold cells it visits. A task holds one
+block in memory while its queries stream past, and returns the best few of each.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE = 20_000
-QUERIES, VECTORS = 1024, 16384  # of one block
-_STEP = 64  # queries scored at once
+VECTORS = 65536  # held by one block at the most
+QUERIES = 1 << 20  # that stream past one copy of a block
+_STEP = 256  # queries scored at once
 
 
 def usable(vector: str) -> Column:
@@ -82,32 +84,77 @@ def visit(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted: floa
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
-
-
-def best(group: tuple, queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best of a block's vectors for each of its queries, among the cells that the query visits."""
-    out: list[list[np.ndarray]] = [[], [], []]
-    if len(queries) and len(vectors):
-        ids, cells, x = vectors.column("id").to_numpy(), vectors.column("cell").to_numpy(), matrix(vectors.column("vector"))
+    """Vectors of equal length, one per row."""
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+
+
+def codebook_size(vectors: int) -> int:
+    """Centroids a half: more for larger tables, as long as finding the cells costs less than scoring their vectors."""
+    return int(np.clip(vectors**0.5 / 12, 64, 256))
+
+
+class Layout:
+    """Which blocks hold the vectors of each cell: ``parts[cell]`` blocks from ``first[cell]`` on."""
+
+    def __init__(self, copies: np.ndarray, size: int) -> None:
+        self.first, self.parts = np.zeros(len(copies), np.int64), np.maximum(1, -(-copies // size))
+        block = held = 0
+        for cell, (n, parts) in enumerate(zip(copies.tolist(), self.parts.tolist())):
+            if held and held + n > size:
+                block, held = block + 1, 0
+            self.first[cell] = block
+            block, held = block + parts - 1, held + n if parts == 1 else size
+        self.blocks = block + 1
+        # Cells from low[block] up to, not including, high[block].
+        cells = np.arange(len(copies))
+        self.low, self.high = np.full(self.blocks, len(copies)), np.zeros(self.blocks, np.int64)
+        for cell in cells[self.parts > 1]:
+            inside = slice(self.first[cell], self.first[cell] + self.parts[cell])
+            self.low[inside], self.high[inside] = cell, cell + 1
+        np.minimum.at(self.low, self.first, cells)
+        np.maximum.at(self.high, self.first, cells + 1)
+
+    def visited(self, seen: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """The blocks with cells that are ``seen``, and which of their cells are, as bits."""
+        before = np.concatenate([[0], np.cumsum(seen)])
+        for block in np.flatnonzero(before[self.high] > before[self.low]).tolist():
+            yield block, np.packbits(seen[self.low[block] : self.high[block]]).tobytes()
+
+
+class Block:
+    """The vectors of one block, ordered by cell."""
+
+    def __init__(self, vectors: pa.Table, low: int) -> None:
+        cells = vectors.column("cell").to_numpy() - low
+        order = np.argsort(cells, kind="stable")
+        self.ids, self.x = vectors.column("id").to_numpy()[order], matrix(vectors.column("vector"))[order]
+        self.cells, starts = np.unique(cells[order], return_index=True)
+        self.edges = np.append(starts, len(order)).tolist()
+
+    def best(self, queries: pa.Table | pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best vectors for each query among the cells that it visits."""
         for start in range(0, len(queries), _STEP):
             some = queries.slice(start, _STEP)
             q, own = matrix(some.column("vector")), some.column("id").to_numpy()
-            open_ = np.array([np.unpackbits(np.frombuffer(v, np.uint8)) for v in some.column("cells").to_pylist()], bool)
-            scores = np.where(open_[:, cells] & (own[:, None] != ids), q @ x.T, -np.inf)
-            least = np.partition(scores, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
-            for i, bound in enumerate(least):
-                at = np.flatnonzero((scores[i] >= bound - 1e-9 * abs(bound)) & (scores[i] > -np.inf) if bound > -np.inf else scores[i] > -np.inf)
-                exact = (x[at] * q[i]).sum(axis=1)  # equal vectors get equal scores
-                at, exact = (y[np.lexsort((ids[at], -exact))[:k]] for y in (at, exact))
-                for column, values in zip(out, (np.full(len(at), own[i]), ids[at], exact)):
-                    column.append(values)
-    query, vector, score = (np.concatenate(c) if c else np.zeros(0) for c in out)
-    return pa.table({"query_id": pa.array(query.astype(np.int64)), "id": pa.array(vector.astype(np.int64)), "score": pa.array(score.astype(np.float64))})
+            visits = np.array([np.unpackbits(np.frombuffer(v, np.uint8)) for v in some.column("visits").to_pylist()], bool)
+            scores = np.full((len(q), len(self.ids)), -np.inf)
+            for cell, a, b in zip(self.cells.tolist(), self.edges, self.edges[1:]):
+                who = np.flatnonzero(visits[:, cell])
+                scores[who, a:b] = q[who] @ self.x[a:b].T
+            scores[own[:, None] == self.ids] = -np.inf
+            last = max(0, len(self.ids) - k)
+            found = []
+            for i, bound in enumerate(np.partition(scores, last, axis=1)[:, last]):
+                at = np.flatnonzero((scores[i] >= bound - 1e-9 * abs(bound)) if bound > -np.inf else scores[i] > -np.inf)
+                exact = (self.x[at] * q[i]).sum(axis=1)  # equal vectors get equal scores
+                top = np.lexsort((self.ids[at], -exact))[:k]
+                found.append((np.full(len(top), own[i]), self.ids[at][top], exact[top]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "id", "score"])
 
 
 def neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = 32, share: float = 0.65, id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame, is_query: Column, k: int = 20, centroids: int | None = None, share: float = 0.5, id: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of the ``k`` nearest found for each query.
 
@@ -120,43 +167,84 @@ def neighbours(
     usable_rows = vectors.where(usable(vector) & F.col(id).isNotNull()).select(
         F.col(id).cast("long").alias("id"), F.col(vector).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
-    total = usable_rows.count()
+    total, asked = usable_rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     sample = usable_rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow().column("vector")
-    width = len(sample[0]) if len(sample) else 2
-    points = matrix(sample).reshape(len(sample), width)
-    half = (width + 1) // 2
-    books = [train(p, centroids) if len(p) else np.zeros((1, p.shape[1])) for p in (points[:, :half], points[:, half:])]
+    points = matrix(sample) if total else np.zeros((0, 2))
+    half = (points.shape[1] + 1) // 2
+    size = centroids or codebook_size(total)
+    books = [train(p, size) if len(p) else np.zeros((1, p.shape[1])) for p in (points[:, :half], points[:, half:])]
+
+    def cells(batch: pa.RecordBatch) -> np.ndarray:
+        x = matrix(batch.column("vector"))
+        return nearest(x[:, :half], books[0]) * len(books[1]) + nearest(x[:, half:], books[1])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch.column("vector")).reshape(len(batch), -1)
-            cell = nearest(x[:, :half], books[0]) * len(books[1]) + nearest(x[:, half:], books[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32())], [*batch.schema.names, "cell"])
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(cells(batch), pa.int32()), batch.column("value")], ["cell", "value"])
 
-    kind = usable_rows.schema["vector"].dataType.simpleString()
-    placed = usable_rows.mapInArrow(place, f"id long, vector {kind}, asks boolean, cell int")
     sizes, copies = np.zeros((2, len(books[0]) * len(books[1])), np.int64)
-    distinct = placed.groupBy("cell", F.xxhash64("vector").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    placed = usable_rows.select("vector", F.xxhash64("vector").alias("value")).mapInArrow(place, "cell int, value long")
+    distinct = placed.groupBy("cell", "value").agg(F.count(F.lit(1)).alias("n"))
     for cell, different, n in distinct.groupBy("cell").agg(F.count(F.lit(1)), F.sum("n")).collect():  # one row per cell
         sizes[cell], copies[cell] = different, n
+    # Small tables are cut finer, so that every core gets a block.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    layout = Layout(copies, min(VECTORS, max(1024, total // (2 * cores))))
+    streams = -(-asked // QUERIES) or 1
+
+    kind = usable_rows.schema["vector"].dataType.simpleString()
+    schema = f"block int, asks boolean, id long, vector {kind}, cell int, visits binary"
+    names = ["block", "asks", "id", "vector", "cell", "visits"]
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                cell, n = cells(batch), len(batch)
+                block = layout.first[cell] + batch.column("spread").to_numpy() % layout.parts[cell]
+                filled = [pa.array(block, pa.int32()), pa.array(np.zeros(n, bool)), batch.column("id"), batch.column("vector")]
+                yield pa.RecordBatch.from_arrays([*filled, pa.array(cell, pa.int32()), pa.nulls(n, pa.binary())], names)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(i, _STEP) for i in range(0, len(whole), _STEP)):
+                x = matrix(batch.column("vector"))
+                first, second = x[:, :half] @ books[0].T, x[:, half:] @ books[1].T
+                visits = [
+                    (i, *found)
+                    for i, (a, b) in enumerate(zip(first, second))
+                    for found in layout.visited(visit(a, b, sizes, share * sizes.sum(), copies, k + 1))
+                ]
+                query, block, bits = zip(*visits)
+                own, n = batch.take(pa.array(query)), len(visits)
+                filled = [pa.array(block, pa.int32()), pa.array(np.ones(n, bool)), own.column("id"), own.column("vector")]
+                yield pa.RecordBatch.from_arrays([*filled, pa.nulls(n, pa.int32()), pa.array(bits, pa.binary())], names)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held, block = None, [], None
         for batch in batches:
-            x = matrix(batch.column("vector")).reshape(len(batch), -1)
-            first, second = x[:, :half] @ books[0].T, x[:, half:] @ books[1].T
-            cells = [np.packbits(visit(a, b, sizes, share * sizes.sum(), copies, k + 1)).tobytes() for a, b in zip(first, second)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("vector"), pa.array(cells, pa.binary())], ["id", "vector", "cells"])
-
-    asked = usable_rows.where("asks").select("id", "vector")
-    rows, columns = -(-asked.count() // QUERIES) or 1, -(-total // VECTORS) or 1
-    spread = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = asked.mapInArrow(traverse, f"id long, vector {kind}, cells binary").select("*", spread(rows).alias("r")).select("*", every(columns).alias("c"))
-    entries = placed.select("id", "vector", "cell", spread(columns).alias("c")).select("*", every(rows).alias("r"))
-
-    def rerank(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        return best(key, left, right, k)
-
-    found = queries.groupBy("r", "c").cogroup(entries.groupBy("r", "c")).applyInArrow(rerank, "query_id long, id long, score double")
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("block", "stream", "asks")])
+            edges = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
+            for a, b in zip(edges, edges[1:]):
+                if a == b:
+                    continue
+                *own, asks = keys[:, a].tolist()
+                if own != group:
+                    group, held, block = own, [], None
+                if not asks:
+                    held.append(batch.slice(a, b - a))
+                elif held or block:
+                    if block is None:
+                        block, held = Block(pa.Table.from_batches(held), int(layout.low[own[0]])), []
+                    yield from block.best(batch.slice(a, b - a), k)
+
+    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    entries = usable_rows.select("id", "vector", spread.alias("spread")).mapInArrow(store, schema)
+    entries = entries.withColumn("stream", F.explode(F.sequence(F.lit(0), F.lit(streams - 1))))
+    queries = usable_rows.where("asks").select("id", "vector").mapInArrow(traverse, schema)
+    queries = queries.withColumn("stream", F.pmod(F.xxhash64("id"), F.lit(streams)).cast("int"))
+    # A block's vectors come before its queries.
+    met = entries.union(queries).repartition(layout.blocks * streams, "block", "stream").sortWithinPartitions("block", "stream", "asks")
+    found = met.mapInArrow(search, "query_id long, id long, score double")
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", order).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

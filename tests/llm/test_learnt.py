@@ -82,3 +82,16 @@ def test_neighbours_equal_brute_force_where_all_cells_are_visited(spark):
         want = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
         assert [r["id"] for r in got if r["query_id"] == q] == want
     assert multi_index.neighbours(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_blocks_hold_whole_cells_or_parts_of_one_large_cell():
+    copies = np.array([3, 0, 5, 25, 4, 4, 4])
+    layout = multi_index.Layout(copies, 10)
+    assert layout.parts.tolist() == [1, 1, 1, 3, 1, 1, 1]
+    held = np.zeros(layout.blocks)
+    for n, first, parts in zip(copies, layout.first, layout.parts):
+        held[first : first + parts] += n / parts
+    assert round(held.sum(), 6) == copies.sum() and held.max() <= 10
+    only = lambda *cells: [block for block, _ in layout.visited(np.isin(np.arange(7), cells))]
+    assert only(3) == list(range(layout.first[3], layout.first[3] + 3))
+    assert only(0, 2) == [0] and only(6) == [layout.blocks - 1] and only() == []
