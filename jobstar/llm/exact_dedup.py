@@ -8,9 +8,9 @@ Later deliveries continue from the same state. Where a digest was seen before,
 the full bytes of both texts are compared; texts that merely share a digest
 form groups of their own.
 
-Only digests pass the stream, combined before they are shuffled, so a text
-with very many copies costs no task more than its share. Texts are read again,
-from their places, only to compare bytes.
+Only digests pass the stream, combined before they are shuffled. Texts are read
+again, from their places, only to compare bytes; the copies of one text are
+compared in parts of about ``COPIES``, each with the kept text beside it.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+COPIES = 1000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -102,17 +103,23 @@ def same_digest_other_text(hits: DataFrame, texts: DataFrame) -> DataFrame:
     digest's keeper; where any differ, the digest's documents are grouped by
     their whole texts.
     """
+    parts = F.ceil(F.col("texts") / COPIES).cast("int")
     full = written(
-        hits.join(texts, ["_file", "_row"]).withColumn("_text", F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)).drop("text"),
+        hits.join(texts, ["_file", "_row"])
+        .withColumn("_text", F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)).drop("text")
+        .withColumn("_parts", parts).withColumn("_part", F.pmod(F.xxhash64("_file", "_row"), "_parts").cast("int")),
         "hit-texts",
     )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part")
     stays = (F.col("keeper.file") == F.col("_file")) & (F.col("keeper.row") == F.col("_row"))
-    kept = full.where(stays).select("_digest", F.col("_text").alias("_kept_text"))
-    mixed = full.join(kept, "_digest").where(F.col("_text") != F.col("_kept_text")).select("_digest").distinct()
-    members = full.join(mixed, "_digest", "left_semi")
+    kept = full.where(stays).select("_digest", F.col("_text").alias("_kept_text"), every_part)
+    differs = full.join(kept, ["_digest", "_part"]).where(F.col("_text") != F.col("_kept_text"))
+    mixed = written(differs.select("_digest", "_parts").distinct(), "mixed-digests")
+    members = full.join(mixed.select("_digest", every_part), ["_digest", "_part"], "left_semi")
     keeper = F.struct("doc_id", F.col("_file").alias("file"), F.col("_row").alias("row"))
-    groups = members.groupBy("_digest", "_text").agg(F.max(keeper).alias("_keeper"), F.count(F.lit(1)).alias("_texts"))
-    return members.select("_digest", "_text", "_file", "_row").join(groups, ["_digest", "_text"]).drop("_digest", "_text")
+    groups = members.groupBy("_digest", "_text", "_parts").agg(F.max(keeper).alias("_keeper"), F.count(F.lit(1)).alias("_texts"))
+    groups = groups.select("_digest", "_text", "_keeper", "_texts", every_part)
+    return members.join(groups, ["_digest", "_text", "_part"]).select("_file", "_row", "_keeper", "_texts")
 
 
 def deduplicate(
