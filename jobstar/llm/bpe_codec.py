@@ -3,7 +3,9 @@
 The distinct pre-tokens of a block are laid out as rows of matrices of similar
 width. In each round every row merges its leftmost pair of minimum rank: the
 pair's ranks come from a hash table, the merged symbol replaces the pair and
-the matrix loses one column; rows with nothing left to merge leave it.
+the matrix loses one column; rows with nothing left to merge leave it. A very
+long pre-token is folded into a matrix of its own, which keeps the minimum of
+each line, so a merge looks at two lines and not at the whole.
 
 The vocabulary is read where the job is planned and sent to the executors,
 which need no access to the file. Work is one map over the texts: no shuffle,
@@ -23,6 +25,8 @@ from jobstar.llm.pretokens import NONE, PairTable, split_texts
 
 # Cells of one padded matrix.
 MATRIX_CELLS = 1_000_000
+# Bytes from which a pre-token is folded, and the width of its lines.
+LONG, FOLD = 2048, 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -76,6 +80,29 @@ class Codec:
                 ranks[ok, first[ok]] = np.where(b >= 0, self.pairs.find(a, b), NONE)
         return tuple(np.concatenate(x) for x in zip(*done))
 
+    def _merge_folded(self, piece: bytes) -> np.ndarray:
+        """Symbols of one long piece after all its merges."""
+        ids, n = self.byte[np.frombuffer(piece, np.uint8)], len(piece)
+        ranks = np.full(-(-n // FOLD) * FOLD, NONE)
+        ranks[: n - 1] = self.pairs.find(ids[:-1], ids[1:])
+        lines = ranks.reshape(-1, FOLD)
+        lows = lines.min(axis=1)
+        symbols, before, after = ids.tolist(), list(range(-1, n - 1)), list(range(1, n + 1))
+        while (least := lows[line := int(lows.argmin())]) < NONE:
+            at = line * FOLD + int(lines[line].argmin())
+            gone = after[at]
+            symbols[at], symbols[gone], ranks[gone] = int(least), -1, NONE
+            after[at] = after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for i in (before[at], at):  # the two pairs that hold the new symbol
+                if i >= 0:
+                    ranks[i] = self.ids.get(self.tokens[symbols[i]] + self.tokens[symbols[after[i]]], NONE) if after[i] < n else NONE
+            for touched in {max(before[at], 0) // FOLD, line, gone // FOLD}:
+                lows[touched] = lines[touched].min()
+        merged = np.array(symbols, np.int32)
+        return merged[merged >= 0]
+
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces in turn, and their number per piece."""
         # A piece that is itself a token takes no merging.
@@ -90,6 +117,13 @@ class Codec:
             # A bucket ends where rows get over a quarter longer, or where the matrix is full.
             end = int(np.searchsorted(lengths, lengths[start] * 5 // 4 + 1, "right"))
             end = max(start + 1, min(end, start + MATRIX_CELLS // int(lengths[end - 1])))
+            if lengths[start] >= LONG:
+                ids, end = self._merge_folded(pieces[todo[start]]), start + 1
+                counts[todo[start]] = len(ids)
+                parts.append(ids)
+                order.append(todo[start:end])
+                start = end
+                continue
             some, width = todo[start:end], int(lengths[end - 1])
             data = np.frombuffer(b"".join([pieces[i] for i in some]), np.uint8)
             matrix = np.full((len(some), width), -1, np.int32)

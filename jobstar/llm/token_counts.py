@@ -5,6 +5,8 @@ symbols. In each round every sequence applies its pair of lowest rank at all
 its places at once, left to right; the symbols that survive are counted. That
 gives the counts of merging one place at a time because a symbol's own merges
 always rank behind the merge that makes it, as they do in a trained merge list.
+Only pairs beside a merge are looked up anew, and the arrays are compacted when
+half of their places are merged away or belong to finished sequences.
 
 One map over the texts: no shuffle, memory bounded by the block size.
 """
@@ -16,7 +18,7 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame
 
-from jobstar.llm.blocks import map_texts
+from jobstar.llm.blocks import map_texts, ranges
 from jobstar.llm.pretokens import NONE, PairTable, split_texts
 
 
@@ -52,27 +54,44 @@ class Counter:
     def count_pieces(self, pieces: list[bytes]) -> np.ndarray:
         """Number of symbols that survive in each piece."""
         counts = np.array([len(p) for p in pieces], np.int64)
-        symbols = self.byte[np.frombuffer(b"".join(pieces), np.uint8)]
-        piece = np.repeat(np.arange(len(pieces)), counts)
-        while len(symbols) > 1:
-            ranks = np.full(len(symbols), NONE)
-            inner = np.flatnonzero(piece[1:] == piece[:-1])
-            ranks[inner] = self.pairs.find(symbols[inner], symbols[inner + 1])
-            starts = np.flatnonzero(np.concatenate([[True], piece[1:] != piece[:-1]]))
-            lengths = np.diff(np.append(starts, len(symbols)))
-            least = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
-            at = np.flatnonzero((ranks == least) & (least < NONE))
+        # Each sequence ends with a gap (-1); a place merged away holds -2.
+        sizes = counts + 1
+        symbols = np.full(sizes.sum(), -1)
+        symbols[ranges(np.cumsum(sizes) - sizes, counts)] = self.byte[np.frombuffer(b"".join(pieces), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        ranks = self._ranks(symbols, np.append(symbols[1:], -1))
+        live = 0
+        while True:
+            if live * 2 <= len(symbols):  # also before the first round
+                busy = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes) < NONE
+                keep = np.repeat(busy, sizes) & (symbols > -2)
+                if not keep.any():
+                    return counts
+                sizes = np.add.reduceat(keep, np.cumsum(sizes) - sizes, dtype=np.int64)[busy]
+                symbols, piece, ranks = symbols[keep], piece[keep], ranks[keep]
+                starts, live = np.cumsum(sizes) - sizes, len(symbols)
+                before, after = np.arange(-1, live - 1), np.arange(1, live + 1)
+                after[-1] = live - 1
+                merged = 0
+            least = np.minimum.reduceat(ranks, starts)
+            at = np.flatnonzero((ranks == np.repeat(least, sizes)) & (ranks < NONE))
             if not len(at):
-                break
+                return counts
             # Places that overlap form runs; every other place of a run merges, from its left end.
-            run = np.flatnonzero(np.concatenate([[True], np.diff(at) > 1]))
+            run = np.flatnonzero(np.concatenate([[True], after[at[:-1]] != at[1:]]))
             at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
-            symbols[at] = self.made[ranks[at]]
-            counts -= np.bincount(piece[at], minlength=len(counts))
-            keep = least < NONE  # finished sequences leave
-            keep[at + 1] = False
-            symbols, piece = symbols[keep], piece[keep]
-        return counts
+            gone = after[at]
+            symbols[at], symbols[gone], ranks[gone] = self.made[ranks[at]], -2, NONE
+            after[at] = after[gone]
+            before[after[at]] = at
+            for first in (before[at], at):  # the pairs that hold a new symbol
+                ranks[first] = self._ranks(symbols[first], symbols[after[first]])
+            np.subtract.at(counts, piece[at], 1)
+            merged += len(at)
+            live = sizes[least < NONE].sum() - merged
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where((left >= 0) & (right >= 0), self.pairs.find(left, right), NONE)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens per text; a special token's string counts as one token."""

@@ -16,7 +16,8 @@ ODD = [None, "", " ", "  a", "a" * 700, "ab" * 900, "\x1c \x85a　", "it's 12don
 def texts():
     rng = random.Random(3)
     pools = [range(32, 127), range(0x3000), range(0x10000, 0x1F000), [32]]
-    return ODD + ["".join(chr(rng.choice(rng.choice(pools))) for _ in range(150)) for _ in range(60)]
+    long_word = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(200_000))
+    return ODD + [long_word, "ab" * 20_000 + "a"] + ["".join(chr(rng.choice(rng.choice(pools))) for _ in range(150)) for _ in range(60)]
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(documents, vocabularies):
