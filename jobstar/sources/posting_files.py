@@ -168,13 +168,15 @@ def redelivered(lines: DataFrame) -> DataFrame:
 
 
 # ---- ingest ------------------------------------------------------------------------------------
-# Under an ingest folder: the parsed lines of every batch, the header lines it held, and the names of the files of each finished batch.
+# Under an ingest folder: the parsed lines of every batch, the header lines it held, the names of the files of each
+# finished batch, and the last batch of each run that ended.
 PARSED_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", IntegerType()), StructField("line", StringType()),
      StructField("blank", BooleanType()), StructField("reason", StringType()), *POSTING_FIELDS, StructField("batch", LongType())]
 )
 HEADER_SCHEMA = "file_name string, line_no int, line string, batch long"
 FINISHED_SCHEMA = "file_name string, batch long"
+ENDED_SCHEMA = "ended timestamp, batch long"
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -192,31 +194,52 @@ def last_batch(spark: SparkSession, base: str) -> int:
     return _stored(spark, f"{base}/finished", FINISHED_SCHEMA).agg(F.max("batch")).first()[0] or 0
 
 
-def ingest(lines: DataFrame, base: str) -> None:
-    """Add the lines not ingested before to the ingest folder ``base``, as its next batch.
+def last_ended(spark: SparkSession, base: str) -> int:
+    """Number of the last batch of the last run that ended, 0 before the first."""
+    return _stored(spark, f"{base}/ended", ENDED_SCHEMA).agg(F.max("batch")).first()[0] or 0
+
+
+def end_run(spark: SparkSession, base: str) -> None:
+    """Close the files ingested so far: whatever arrives under their names later is not read."""
+    batch = last_batch(spark, base)
+    if batch > last_ended(spark, base):
+        spark.range(1).select(F.current_timestamp().alias("ended")).write.mode("overwrite").parquet(f"{base}/ended/batch={batch}")
+
+
+def ingest(lines: DataFrame, base: str, ends_run: bool = True) -> None:
+    """Add the files not ingested before to the ingest folder ``base``, as its next batch.
+
+    A run may bring a file in several batches, all but the last with
+    ``ends_run`` false. Until the run ends its files stay open: new lines are
+    told from old ones by their numbers, the header is kept for later lines, and
+    lines that came before their header are parsed again with it. Files of
+    earlier runs are skipped by name, so their lines are never read again. A
+    ``.retry.csv`` copy has its own name and is ingested on its own.
 
-    A file may arrive in several batches. Its header is kept for its later
-    lines; lines that came before their header are parsed again with it.
     Valid and failing lines are written together, then the names of the
     batch's files. Readers see finished batches only, and a run that stopped
-    before that last step is replaced by the next one, so no line is lost or
-    repeated. A ``.retry.csv`` copy has its own name and is ingested on its own.
-    One ingest at a time may write to a folder.
+    before that last step is continued by the next one, so no line is lost or
+    repeated. One ingest at a time may write to a folder.
     """
     spark = lines.sparkSession
     place = ["file_name", "line_no"]
-    lines, known, earlier = lines.select(*place, "line"), _ingested_headers(spark, base), _ingested_lines(spark, base)
-    held = earlier.select(place).union(known.select(place)).join(lines.select("file_name").distinct(), "file_name", "left_semi")
-    new = lines.join(held, place, "left_anti")
-    if new.isEmpty():
-        return
-    batch = last_batch(spark, base) + 1
-    first = new.where("line_no = 1")
-    early = earlier.where("reason = 'header'").join(first, "file_name", "left_semi").select(*place, "line")
-    headed = known.join(new, "file_name", "left_semi").select(*place, "line")
-    parsed_lines(new.union(early).union(headed)).write.mode("overwrite").parquet(f"{base}/lines/batch={batch}")
-    first.write.mode("overwrite").parquet(f"{base}/headers/batch={batch}")
-    new.select("file_name").distinct().write.mode("overwrite").parquet(f"{base}/finished/batch={batch}")
+    last, ended = last_batch(spark, base), last_ended(spark, base)
+    closed = _stored(spark, f"{base}/finished", FINISHED_SCHEMA).where(F.col("batch") <= ended)
+    new = lines.select(*place, "line").join(closed, "file_name", "left_anti")
+    known, earlier = (df.where(F.col("batch") > ended) for df in (_ingested_headers(spark, base), _ingested_lines(spark, base)))
+    if last > ended:
+        new = new.join(earlier.select(place).union(known.select(place)), place, "left_anti")
+    if not new.isEmpty():
+        batch, first, pending = last + 1, new.where("line_no = 1"), new
+        if last > ended:
+            early = earlier.where("reason = 'header'").join(first, "file_name", "left_semi").select(*place, "line")
+            headed = known.join(new, "file_name", "left_semi").select(*place, "line")
+            pending = new.union(early).union(headed)
+        parsed_lines(pending).write.mode("overwrite").parquet(f"{base}/lines/batch={batch}")
+        first.write.mode("overwrite").parquet(f"{base}/headers/batch={batch}")
+        new.select("file_name").distinct().write.mode("overwrite").parquet(f"{base}/finished/batch={batch}")
+    if ends_run:
+        end_run(spark, base)
 
 
 def _ingested_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -159,8 +159,10 @@ def first_seen_postings(spark: SparkSession, postings_path: str, sink: str, chec
 def ingest_posting_files(spark: SparkSession, lines_path: str, base: str, checkpoint: str) -> DataFrame:
     """Ingest delivered files as they land into the ingest folder ``base``; returns its postings.
 
-    The lines of a file may be spread over batches. Lines of finished batches
-    are skipped, so a replayed batch or a restart never adds one twice.
+    The lines of a file may be spread over the batches of a run, whose files
+    stay open until it has ended. A replayed batch or a restart never adds a
+    line twice, and a file that an earlier run brought is not read again.
     """
-    run(stream_of(spark, lines_path), lambda df, bid: posting_files.ingest(df, base), checkpoint)
+    run(stream_of(spark, lines_path), lambda df, bid: posting_files.ingest(df, base, ends_run=False), checkpoint)
+    posting_files.end_run(spark, base)
     return posting_files.ingested(spark, base)

@@ -92,13 +92,24 @@ def test_files_whose_lines_arrive_in_several_batches_are_whole(spark, tmp_path):
     base = str(tmp_path / "ingest")
     late_header = "file_name = 'y.csv' and line_no = 1"
     for part in (f"line_no < 4 and not ({late_header})", f"line_no >= 4 or {late_header}", "true"):
-        posting_files.ingest(lines.where(part), base)
+        posting_files.ingest(lines.where(part), base, ends_run=False)
     good = sorted((r["file_name"], r["line_no"]) for r in posting_files.ingested(spark, base).collect())
     failed = sorted((r["file_name"], r["line_no"], r["reason"]) for r in posting_files.quarantined(spark, base).collect())
     assert good == [("x.csv", 2), ("x.csv", 4), ("y.csv", 2)]
     assert failed == [("x.csv", 3, "missing_year"), ("x.csv", 5, "missing_year"), ("y.csv", 3, "missing_year"), ("z.csv", 2, "header")]
 
 
+def test_a_file_of_an_earlier_run_is_not_read_again(spark, tmp_path):
+    base = str(tmp_path / "ingest")
+    later = {"x.csv": [HEADER, GOOD, GOOD], "y.csv": [HEADER, GOOD]}
+    posting_files.ingest(lines_df(spark, {"x.csv": [HEADER, GOOD]}), base, ends_run=False)
+    posting_files.end_run(spark, base)
+    for _ in range(2):
+        posting_files.ingest(lines_df(spark, later), base)
+    got = sorted((r["file_name"], r["line_no"]) for r in posting_files.ingested(spark, base).collect())
+    assert got == [("x.csv", 2), ("y.csv", 2)]
+
+
 def test_redelivered_files_match_in_order_and_length(spark):
     other = GOOD.replace("JP-1", "JP-2")
     files = {"a": [HEADER, GOOD, other], "b": ["other header", GOOD, other], "c": [HEADER, other, GOOD], "d": [HEADER, GOOD], "e": [HEADER], "f": [HEADER]}
