@@ -11,7 +11,8 @@ them, deeper quotes tell which earlier message the reply belongs to. Following
 the parents leads to the first message of the conversation, in a number of
 joins that grows with the logarithm of its length.
 
-A unit that very many messages share is cut into slices of time. Each slice
+A unit that very many messages share is cut into slices of time, which hold
+about equally many messages each, however unevenly these were sent. Each slice
 looks up its own units and takes over the last one from before, so no task
 holds all of them. Everything is DataFrame operations, without Python in tasks.
 """
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from jobstar.operators.keys import written
 
 MARKS = r"^(?:[ ]?>)*+"
-SLICES = 1024
 
 
 def quote_lines(text: str = "text") -> Column:
@@ -85,16 +85,17 @@ def units(lines: Column) -> Column:
 def latest_writer(rows: DataFrame) -> DataFrame:
     """Each quoted unit with ``source``, the last message before it that wrote the unit itself.
 
-    ``rows`` has ``hash``, ``sent``, ``message_id`` and ``level``.
+    ``rows`` has ``hash``, ``slice``, ``sent``, ``message_id`` and ``level``; slices
+    follow the order of ``sent`` and ``message_id``.
     """
-    first, last = rows.agg(F.min("sent"), F.max("sent")).first()
-    width = max(1, ((last or 0) - (first or 0)) // SLICES + 1)
     own = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
-    sliced = rows.withColumn("slice", F.floor((F.col("sent") - (first or 0)) / width)).withColumn("own", own)
+    sliced = rows.withColumn("own", own)
     ends = sliced.groupBy("hash", "slice").agg(F.max("own").alias("end"))
     before = F.max("end").over(Window.partitionBy("hash").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1))
     ends = ends.select("hash", "slice", before.alias("before"))
-    inside = F.max("own").over(Window.partitionBy("hash", "slice").orderBy("sent").rangeBetween(Window.unboundedPreceding, -1))
+    # A message's quotes come before its own lines, so it never finds itself.
+    order = Window.partitionBy("hash", "slice").orderBy("sent", "message_id", F.col("level").desc())
+    inside = F.max("own").over(order.rowsBetween(Window.unboundedPreceding, -1))
     found = sliced.withColumn("inside", inside).where("level > 0").join(ends, ["hash", "slice"])
     return found.select("message_id", "level", F.coalesce("inside", "before").alias("source"))
 
@@ -124,18 +125,21 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id``, ``sent`` (a whole number that grows with
     time) and ``text``. A conversation is named after its first message, where
     ``turn`` is 0; a reply's turn is one more than its parent's, and replies to
-    one message follow each other by ``sent``. Where nobody wrote what a reply
+    one message follow each other by ``sent``. Of messages sent at the same time, the
+    one with the smaller id counts as earlier. Where nobody wrote what a reply
     quotes first-hand, its parent is the writer of its next deeper quotes. Messages
     without quotes, or whose quotes nobody wrote before, start conversations. Rows without an id
     or time are left out, rows that repeat an id count once, and a message with
     no text of its own keeps its place with an empty text.
     """
     rows = messages.where("message_id is not null and sent is not null").select("message_id", "sent", "text").dropDuplicates(["message_id"])
+    slices = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(slices, "sent", "message_id").withColumn("slice", F.spark_partition_id())
     lines = rows.withColumn("lines", quote_lines())
     own = F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n")
-    split = lines.select("message_id", "sent", own.alias("text"), plain(F.col("lines")).alias("plain"))
-    split = written(split.select("message_id", "sent", "text", units(F.col("plain")).alias("units")), "units")
-    parents = sources(split.select("message_id", "sent", F.inline("units")))
+    split = lines.select("message_id", "sent", "slice", own.alias("text"), plain(F.col("lines")).alias("plain"))
+    split = written(split.select("message_id", "sent", "slice", "text", units(F.col("plain")).alias("units")), "units")
+    parents = sources(split.select("message_id", "sent", "slice", F.inline("units")))
     step = split.select("message_id").join(parents, "message_id", "left")
     parent = F.col("source.message_id")
     step = step.select("message_id", parent.alias("parent_id"), F.coalesce(parent, "message_id").alias("root"), F.when(parent.isNull(), 0).otherwise(1).alias("turn"))
