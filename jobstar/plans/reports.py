@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstar.functions.measures import ai_period
-from jobstar.operators.keys import competition_rank
+from jobstar.operators.keys import competition_rank, written
 from jobstar.operators.lookup import lookup
 from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at, value_counts
 from jobstar.plans.warehouse import Warehouse
@@ -565,3 +565,58 @@ def title_risk_drift(wh: Warehouse) -> DataFrame:
         F.col("_first.postings").alias("first_postings"), F.col("_last.postings").alias("last_postings"),
         (F.col("_last.risk") - F.col("_first.risk")).alias("drift"),
     )
+
+
+def employer_pay_ratio(wh: Warehouse) -> DataFrame:
+    """Per employer, its mean salary over what other employers pay for the same title, level, place and year.
+
+    Facts are added up per employer and market first. A market's pay without one
+    employer is then the market's total less that employer's own.
+    """
+    market = ["JobTitle_Key", "SeniorityLevel_Key", "Geo_Key", "posting_year"]
+    f = wh.facts(keys=["company", "job_title", "seniority", "geography"]).where(F.col(SALARY) > 0)
+    own = written(f.groupBy("Company_Key", *market).agg(F.count(F.lit(1)).alias("_n"), F.sum(SALARY).alias("_pay")), "employer-markets")
+    totals = own.groupBy(*market).agg(F.sum("_n").alias("_all"), F.sum("_pay").alias("_all_pay"))
+    others = own.join(totals, market).where(F.col("_all") > F.col("_n"))
+    elsewhere = (F.col("_all_pay") - F.col("_pay")) / (F.col("_all") - F.col("_n"))
+    per = others.groupBy("Company_Key").agg(
+        F.sum("_n").alias("compared"),
+        (F.sum("_pay") / F.sum("_n")).alias("own_pay"),
+        (F.sum(F.col("_n") * elsewhere) / F.sum("_n")).alias("market_pay"),
+    )
+    ratio = (F.col("own_pay") / F.col("market_pay")).alias("pay_ratio")
+    return label(wh, per, "company").select("Company_Key", "company_name", "compared", "own_pay", "market_pay", ratio)
+
+
+def risk_change_sources(wh: Warehouse) -> DataFrame:
+    """Per year, the change in mean risk since the last year with facts, split into two parts that add up to it.
+
+    ``within_titles`` is what titles changed themselves, ``between_titles`` what
+    their shares of demand changed, new and vanished titles included.
+    """
+    f = wh.facts(keys=["job_title"]).where(F.col(RISK).isNotNull())
+    titles = written(f.groupBy("posting_year", "JobTitle_Key").agg(F.count(F.lit(1)).alias("_n"), F.sum(RISK).alias("_risk")), "title-years")
+    in_order = Window.orderBy("posting_year")  # one row per year
+    years = titles.groupBy("posting_year").agg(F.sum("_n").alias("_all"), (F.sum("_risk").cast("double") / F.sum("_n")).alias("mean_risk"))
+    years = years.select(
+        "posting_year", "_all", "mean_risk",
+        F.lag("posting_year").over(in_order).alias("previous_year"),
+        F.lead("posting_year").over(in_order).alias("_next"),
+        (F.col("mean_risk") - F.lag("mean_risk").over(in_order)).alias("change"),
+    )
+    # Each title counts in its own year and, as what was before, in the next one.
+    told = F.struct((F.col("_n") / F.col("_all")).alias("share"), (F.col("_risk").cast("double") / F.col("_n")).alias("risk"))
+    spread = titles.join(F.broadcast(years), "posting_year").select(
+        "JobTitle_Key", F.explode(F.array(
+            F.struct(F.col("posting_year").alias("year"), told.alias("now"), F.lit(None).cast("struct<share:double,risk:double>").alias("before")),
+            F.struct(F.col("_next").alias("year"), F.lit(None).cast("struct<share:double,risk:double>").alias("now"), told.alias("before")),
+        )).alias("_y"),
+    ).select("JobTitle_Key", "_y.*")
+    pairs = spread.groupBy("year", "JobTitle_Key").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    share, risk, old_share, old_risk = F.col("now.share"), F.col("now.risk"), F.col("before.share"), F.col("before.risk")
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    within = F.when(both, (risk - old_risk) * (share + old_share) / 2).otherwise(0.0)
+    between = F.when(both, (share - old_share) * (risk + old_risk) / 2).otherwise(F.coalesce(share * risk, -old_share * old_risk))
+    parts = pairs.groupBy(F.col("year").alias("posting_year")).agg(F.sum(within).alias("within_titles"), F.sum(between).alias("between_titles"))
+    changes = years.where("previous_year is not null").join(parts, "posting_year")
+    return changes.select("posting_year", "previous_year", "mean_risk", "change", "within_titles", "between_titles")

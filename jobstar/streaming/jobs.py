@@ -28,6 +28,7 @@ from jobstar.functions.text import text_key
 from jobstar.operators import revisions as rev
 from jobstar.plans.quality import is_late
 from jobstar.sources import posting_files
+from jobstar.streaming.current import CurrentPostings
 
 
 # State per posting id outgrows the JVM heap, so it is kept on disk.
@@ -95,22 +96,50 @@ def revision_dedup(spark: SparkSession, revisions_path: str, sink: str, checkpoi
     return spark.read.parquet(sink).drop("batch")
 
 
-def posting_revisions_merge(spark: SparkSession, postings: DataFrame, revisions_path: str, sink: str, checkpoint: str) -> DataFrame:
-    """Keep the current postings up to date from the revision stream.
+def posting_revisions_merge(spark: SparkSession, postings: DataFrame, revisions_path: str, base: str, checkpoint: str) -> DataFrame:
+    """Keep a stored table of the current postings up to date from the revision stream; returns its postings.
 
-    The stream keeps, per exact job id, the latest revision event as
-    streaming state (a ``max`` over the ordered event struct), and each batch
-    appends only the ids it changed to an update changelog. Reading combines
-    the staged postings with the newest changelog entry per id under the same
-    ``max``, per collated id. ``max`` is associative and idempotent, so late
-    revisions never override newer events, and a re-delivered or replayed
+    ``base`` and ``checkpoint`` belong together: batches are known by their
+    number. The table holds the last event of every posting by event time, so
+    late revisions never override newer ones, and a re-delivered or replayed
     revision has no further effect.
     """
-    events = rev.revision_events(stream_of(spark, revisions_path), dedup=False)
-    run(rev.last_event_per_id(events), lambda df, bid: write_batch(df, sink, bid), checkpoint, mode="update")
-    changes = latest_per_key(spark.read.parquet(sink), ["job_id"]).select("_e.*")
-    state = rev.latest_events(rev.posting_events(postings).unionByName(changes.select(*rev.posting_events(postings).columns)))
-    return rev.visible(state)
+    table = CurrentPostings(spark, base)
+    follow_revisions(table, postings, revisions_path, checkpoint)
+    return rev.visible(table.events())
+
+
+def follow_revisions(table: CurrentPostings, postings: DataFrame, revisions_path: str, checkpoint: str) -> None:
+    """Fill ``table`` with the staged postings if it is new, then merge every batch of revisions into it."""
+    table.start(postings)
+    merge = lambda df, bid: table.merge(rev.revision_events(df, dedup=False), bid + 1)
+    run(stream_of(table.spark, revisions_path), merge, checkpoint)
+
+
+def market_figures(rows: DataFrame) -> DataFrame:
+    """Postings, AI mentions, high risks and pay per bucket, year and industry, as numbers that add up."""
+    return rows.where("op <> 'delete'").groupBy("bucket", "posting_year", "industry").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count_if(ai_mentioned_flag("ai_mentioned") == 1).alias("mentioned"),
+        F.count_if(F.col("automation_risk_score") >= F.lit(0.70).cast("decimal(3,2)")).alias("high_risk"),
+        F.sum("salary_usd").alias("pay"),
+        F.count("salary_usd").alias("paid"),
+    )
+
+
+def market_dashboard(spark: SparkSession, postings: DataFrame, revisions_path: str, base: str, checkpoint: str) -> DataFrame:
+    """Current postings, pay and automation risk per year and industry, corrected with every batch of revisions.
+
+    Each batch counts anew only the buckets of postings that it rewrote. So a
+    posting that moves to another year or industry leaves its old group, without
+    subtracting anything, and the dashboard adds up small figures per bucket.
+    """
+    table = CurrentPostings(spark, base, figures=market_figures)
+    follow_revisions(table, postings, revisions_path, checkpoint)
+    totals = [F.sum(c).alias(c) for c in ("postings", "mentioned", "high_risk", "pay", "paid")]
+    groups = table.figures().groupBy("posting_year", text_key("industry").alias("_k")).agg(F.min("industry").alias("industry"), *totals)
+    mean = F.try_divide(F.col("pay").cast("double"), F.col("paid")).alias("mean_salary")
+    return groups.select("posting_year", "industry", "postings", "mentioned", "high_risk", mean)
 
 
 # ---- staged postings ----------------------------------------------------------------------------

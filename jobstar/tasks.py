@@ -342,6 +342,16 @@ def undominated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return undominated.undominated_titles(_warehouse(spark, data_dir))
 
 
+def employer_pay_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employer's pay against what others pay for the same jobs."""
+    return reports.employer_pay_ratio(_warehouse(spark, data_dir))
+
+
+def risk_change_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in mean automation risk: within job titles, and by demand moving between them."""
+    return reports.risk_change_sources(_warehouse(spark, data_dir))
+
+
 # ---- loads and exports ---------------------------------------------------------------------
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked, all-or-nothing load of the twelve tables, with row counts."""
@@ -466,7 +476,15 @@ def stream_posting_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current posting set kept up to date from the revision stream."""
     work = new_work_dir(spark, "revision_merge")
     return streams.posting_revisions_merge(
-        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/changes", f"{work}/checkpoint"
+        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/current", f"{work}/checkpoint"
+    )
+
+
+def stream_market_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current postings, pay and risk per year and industry, kept up to date from the revision stream."""
+    work = new_work_dir(spark, "market_dashboard")
+    return streams.market_dashboard(
+        spark, read_postings(spark, data_dir), table_path(data_dir, "posting_revisions"), f"{work}/current", f"{work}/checkpoint"
     )
 
 

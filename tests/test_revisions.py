@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobstar.operators import revisions as rev
 from jobstar.schema import RAW_FIELDS, SKILL_COLUMNS
 from jobstar.streaming import jobs as streams
+from jobstar.streaming.current import CurrentPostings
 
 from fixtures import STAGED_SCHEMA
 
@@ -96,6 +97,35 @@ def test_stream_merge_equals_batch_and_survives_restart(spark, tables, tmp_path)
     assert {(r["job_id"], r["company_name"]) for r in out.collect()} == EXPECTED
 
 
+def test_an_unfinished_batch_is_not_seen_and_a_finished_one_not_repeated(spark, tables, tmp_path):
+    postings, revisions = tables
+    table = CurrentPostings(spark, str(tmp_path / "table"), buckets=3)
+    table.start(postings)
+    start = {(r["job_id"], r["company_name"]) for r in rev.visible(table.events()).collect()}
+    events = rev.revision_events(revisions)
+    # A batch that stopped before its log entry has left files behind.
+    events.withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(str(tmp_path / "table/rows/version=1"))
+    assert {(r["job_id"], r["company_name"]) for r in rev.visible(table.events()).collect()} == start
+    table.merge(events, 1)
+    table.merge(events.withColumn("company_name", F.lit("repeated")), 1)
+    reopened = CurrentPostings(spark, str(tmp_path / "table"), buckets=7)
+    assert reopened.buckets == 3
+    assert {(r["job_id"], r["company_name"]) for r in rev.visible(reopened.events()).collect()} == EXPECTED
+
+
+def test_dashboard_moves_postings_between_groups_across_a_restart(spark, tables, tmp_path):
+    postings, revisions = tables
+    feed, base, ckpt = tmp_path / "feed", str(tmp_path / "table"), str(tmp_path / "ckpt")
+    industry = F.concat(F.lit("I"), F.substring("company_name", 1, 1))
+    postings = postings.withColumn("industry", industry)
+    revisions = revisions.withColumn("industry", F.concat(F.lit("moved "), F.lower("job_id")))
+    for part, some in [("part1", "revision_id >= 13"), ("part2", "revision_id < 13")]:
+        revisions.where(some).write.parquet(str(feed / part))
+        got = streams.market_dashboard(spark, postings, str(feed / "*"), base, ckpt)
+    now = rev.current_postings(postings, revisions).groupBy("posting_year", F.lower(F.rtrim("industry")).alias("k")).count()
+    assert {(r["posting_year"], r["industry"].lower().rstrip(), r["postings"]) for r in got.collect()} == {tuple(r) for r in now.collect()}
+
+
 def test_revision_dedup_stream(spark, tables, tmp_path):
     _, revisions = tables
     src = tmp_path / "src"
