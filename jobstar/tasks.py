@@ -17,7 +17,7 @@ from jobstar.functions.measures import (
     risk_level,
 )
 from jobstar.operators import revisions as rev
-from jobstar.plans import append, changes, deliveries, load, models, openings, quality, reports, reskilling, similar_names, undominated
+from jobstar.plans import append, changes, deliveries, load, models, openings, quality, reports, reskilling, similar_names, undominated, vintages
 from jobstar.plans.warehouse import Warehouse
 from jobstar.schema import FACT_COLUMNS, SKILL_COLUMNS
 from jobstar.sources.postings import raw_data as stage_raw
@@ -444,6 +444,11 @@ def open_postings_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return openings.open_postings_over_time(posting_history(spark, data_dir))
 
 
+def restated_year_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting year's figures as they stood at the end of every calendar year."""
+    return vintages.restated_year_figures(read_postings(spark, data_dir), read_revisions(spark, data_dir))
+
+
 def stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings whose industry moved to another AI adoption stage between revisions."""
     return rev.stage_changes(posting_history(spark, data_dir))
