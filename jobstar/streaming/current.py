@@ -66,30 +66,41 @@ class CurrentPostings:
 
     def start(self, postings: DataFrame) -> None:
         """Fill a new table with the staged postings; a table that has been filled stays as it is."""
-        staged = rev.posting_events(postings)
-        self.merge(staged, 0, staged.where("job_id is null").withColumn("bucket", F.lit(WITHOUT_ID)))
+        if not self.log().isEmpty():
+            return
+        staged, folder = rev.posting_events(postings), f"{self.base}/rows/version=0"
+        self.dealt(staged).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        loose = staged.where("job_id is null").withColumn("bucket", F.lit(WITHOUT_ID))
+        loose.write.mode("append").partitionBy("bucket").parquet(folder)
+        self.finish(0)
+
+    def dealt(self, events: DataFrame) -> DataFrame:
+        """The last event of each posting with its ``bucket``, one partition a bucket; to be written as it is."""
+        # Events of one posting are combined before they are dealt, so buckets stay even.
+        # Partitions by collated id are the same for every spelling of it, which a plain hash is not.
+        changed = rev.latest_events(events.where("job_id is not null")).repartition(self.buckets, text_key("job_id"))
+        return changed.withColumn("bucket", F.spark_partition_id())
 
-    def merge(self, events: DataFrame, version: int, loose: DataFrame | None = None) -> None:
+    def merge(self, events: DataFrame, version: int) -> None:
         """Bring the table up to date with ``events``; a ``version`` that the log already names is passed over.
 
-        Events without a job id change nothing. ``loose`` rows are stored as they are.
+        Events without a job id change nothing.
         """
         if not self.log().where(F.col("version") == version).isEmpty():
             return
-        # Events of one posting are combined before they are dealt, so buckets stay even.
-        # Partitions by collated id are the same for every spelling of it, which a plain hash is not.
-        changed = rev.latest_events(events.where("job_id is not null")).repartition(self.buckets, text_key("job_id"))
         changed_path = new_work_dir(self.spark, "changed")
-        changed.withColumn("bucket", F.spark_partition_id()).write.parquet(changed_path)
+        self.dealt(events).write.parquet(changed_path)
         changed = self.spark.read.parquet(changed_path)
         before = self.paths({r["bucket"] for r in changed.select("bucket").distinct().collect()})  # no more than there are buckets
         if before:
             both = changed.unionByName(self.rows(before)).groupBy("bucket", text_key("job_id").alias("_k"))
             changed = both.agg(F.max(rev.event_payload()).alias("_e")).select("bucket", "_e.*")
-        changed = changed.hint("rebalance", "bucket")
-        folder = f"{self.base}/rows/version={version}"
-        (changed.unionByName(loose) if loose else changed).write.mode("overwrite").partitionBy("bucket").parquet(folder)
-        stored = self.spark.read.schema(changed.schema).parquet(folder)
+        changed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.base}/rows/version={version}")
+        self.finish(version)
+
+    def finish(self, version: int) -> None:
+        """Make the written rows of ``version`` current, with their figures."""
+        stored = self.spark.read.parquet(f"{self.base}/rows/version={version}")
         if self.make_figures:
             self.make_figures(stored).write.mode("overwrite").parquet(f"{self.base}/figures/version={version}")
         entries = stored.select(F.lit(version).alias("version"), "bucket", F.lit(self.buckets).alias("buckets")).distinct()
