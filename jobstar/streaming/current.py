@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobstar.functions.text import text_key
 from jobstar.operators import revisions as rev
@@ -37,6 +38,7 @@ class CurrentPostings:
 
     def __init__(self, spark: SparkSession, base: str, buckets: int | None = None, figures: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.base, self.make_figures = spark, base.rstrip("/"), figures
+        self.schema = StructType()  # known once the table is started
         spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(f"{self.base}/log")
         first = self.log().first()
         self.buckets = first["buckets"] if first else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,6 +55,8 @@ class CurrentPostings:
         return [f"{self.base}/rows/version={r['version']}/bucket={r['bucket']}" for r in found]
 
     def rows(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.option("basePath", f"{self.base}/rows").parquet(*paths).drop("version")
 
     def events(self) -> DataFrame:
@@ -66,13 +70,15 @@ class CurrentPostings:
 
     def start(self, postings: DataFrame) -> None:
         """Fill a new table with the staged postings; a table that has been filled stays as it is."""
+        staged, folder = rev.posting_events(postings), f"{self.base}/rows/version=0"
+        dealt = self.dealt(staged)
+        self.schema = dealt.schema
         if not self.log().isEmpty():
             return
-        staged, folder = rev.posting_events(postings), f"{self.base}/rows/version=0"
-        self.dealt(staged).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(folder)
         loose = staged.where("job_id is null").withColumn("bucket", F.lit(WITHOUT_ID))
         loose.write.mode("append").partitionBy("bucket").parquet(folder)
-        self.finish(0)
+        self.finish(0, dealt.schema)
 
     def dealt(self, events: DataFrame) -> DataFrame:
         """The last event of each posting with its ``bucket``, one partition a bucket; to be written as it is."""
@@ -96,11 +102,11 @@ class CurrentPostings:
             both = changed.unionByName(self.rows(before)).groupBy("bucket", text_key("job_id").alias("_k"))
             changed = both.agg(F.max(rev.event_payload()).alias("_e")).select("bucket", "_e.*")
         changed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.base}/rows/version={version}")
-        self.finish(version)
+        self.finish(version, changed.schema)
 
-    def finish(self, version: int) -> None:
+    def finish(self, version: int, schema: StructType) -> None:
         """Make the written rows of ``version`` current, with their figures."""
-        stored = self.spark.read.parquet(f"{self.base}/rows/version={version}")
+        stored = self.spark.read.schema(schema).parquet(f"{self.base}/rows/version={version}")
         if self.make_figures:
             self.make_figures(stored).write.mode("overwrite").parquet(f"{self.base}/figures/version={version}")
         entries = stored.select(F.lit(version).alias("version"), "bucket", F.lit(self.buckets).alias("buckets")).distinct()

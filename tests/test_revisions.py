@@ -113,6 +113,15 @@ def test_an_unfinished_batch_is_not_seen_and_a_finished_one_not_repeated(spark,
     assert {(r["job_id"], r["company_name"]) for r in rev.visible(reopened.events()).collect()} == EXPECTED
 
 
+def test_a_table_without_staged_postings_starts_empty(spark, tables, tmp_path):
+    postings, revisions = tables
+    table = CurrentPostings(spark, str(tmp_path / "table"), buckets=2)
+    table.start(postings.limit(0))
+    assert rev.visible(table.events()).count() == 0
+    table.merge(rev.revision_events(revisions.where("revision_id = 16")), 1)
+    assert [r["job_id"] for r in rev.visible(table.events()).collect()] == ["E"]
+
+
 def test_dashboard_moves_postings_between_groups_across_a_restart(spark, tables, tmp_path):
     postings, revisions = tables
     feed, base, ckpt = tmp_path / "feed", str(tmp_path / "table"), str(tmp_path / "ckpt")
