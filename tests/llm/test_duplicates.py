@@ -77,6 +77,28 @@ def test_classes_equal_those_of_all_pairs(documents, monkeypatch):
         assert [got[i] for i in range(len(rows))] == brute_force(rows)
 
 
+def bridged_rows(seed):
+    """Two large classes that one pair of texts joins, with texts that hold the passages of either in another order."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    edited = lambda words, *places: [word() if i in places else w for i, w in enumerate(words)]
+    middle = [word() for _ in range(200)]
+    edge = edited(middle, 10)
+    other_edge = edited(edge, 30, 60, 90, 120)
+    other_middle = edited(other_edge, 140)
+    copies = [edited(m, i) for m, n in ((middle, 3), (other_middle, 1)) for i in range(150, 195) for _ in range(n)]
+    moved = [[*t[: i - 25], *t[i:], *t[i - 25 : i]] if i < 200 else [*t[175:], *t[:175]] for t in (edge, other_edge) for i in range(25, 201, 25)]
+    return [" ".join(t) for t in (middle, edge, other_edge, other_middle, *copies, *moved)]
+
+
+def test_one_link_joins_two_large_classes(documents):
+    rows = bridged_rows(3)
+    expected = brute_force(rows)
+    assert expected[:4] == [0, 0, 0, 0] and brute_force([rows[0], *rows[2:]])[2] != 0
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(documents(list(enumerate(rows)))).collect()}
+    assert [got[i] for i in range(len(rows))] == expected
+
+
 def test_near_duplicates_of_few_rows(documents):
     assert order_minhash.near_duplicates(documents([])).count() == 0
     docs = documents([(1, "a b c d e f"), (2, "A  b c d e f"), (None, "a b c d e f"), (4, None)])
