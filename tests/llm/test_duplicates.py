@@ -99,6 +99,27 @@ def test_one_link_joins_two_large_classes(documents):
     assert [got[i] for i in range(len(rows))] == expected
 
 
+def test_no_table_of_pairs_is_made_for_a_large_group(documents, monkeypatch):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(150)]
+    rows = []
+    for _ in range(300):  # most are a little too far from one another
+        places = rng.sample(range(150), 2)
+        rows.append(" ".join(word() if i in places else w for i, w in enumerate(base)))
+    sizes, write = [], order_minhash.written
+
+    def counted(df, name):
+        table = write(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(order_minhash, "written", counted)
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicates(documents(list(enumerate(rows)))).collect()}
+    assert [got[i] for i in range(len(rows))] == brute_force(rows)
+    assert max(sizes) <= 20 * len(rows)  # a text has fewer keys than that
+
+
 def test_near_duplicates_of_few_rows(documents):
     assert order_minhash.near_duplicates(documents([])).count() == 0
     docs = documents([(1, "a b c d e f"), (2, "A  b c d e f"), (None, "a b c d e f"), (4, None)])
