@@ -85,6 +85,13 @@ def test_history_versions(tables):
     assert h[0]["valid_to"] == ts(1) and h[2]["valid_to"] is None
 
 
+def test_history_of_some_values_has_the_same_versions(tables):
+    postings, revisions = tables
+    some = rev.history(postings, revisions, rev.STAGE_VALUES)
+    assert some.columns == ["job_id", "version", "valid_from", "valid_to", "is_current", *rev.STAGE_VALUES]
+    assert sorted(some.collect(), key=str) == sorted(rev.history(postings, revisions).select(some.columns).collect(), key=str)
+
+
 def test_stream_merge_equals_batch_and_survives_restart(spark, tables, tmp_path):
     postings, revisions = tables
     feed = tmp_path / "feed"
