@@ -9,7 +9,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobstar.operators.keys import competition_rank, dense_keys
+from jobstar.functions.text import text_key
+from jobstar.operators.keys import binary_text_key, competition_rank, dense_keys
 from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at
 from jobstar.plans.reports import mask_keys, superset_counts
 
@@ -103,3 +104,14 @@ def test_association_rules_match_brute_force(spark, sf001):
     assert set(got) == set(expected)
     for key, values in expected.items():
         assert all(abs(a - b) < 1e-9 for a, b in zip(got[key], values))
+
+
+def test_binary_keys_are_equal_exactly_where_the_collation_is(spark):
+    ascii_chars = [chr(i) for i in range(32, 127)]
+    texts = [f"x{a}{b}" for a in ascii_chars for b in ascii_chars] + ["é", "E", "e ", "É", "æ", "AE", "ñ", "Ñ ", "ß", "ss", "日本", "", " ", "\x01e", None]
+    df = binary_text_key(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "k")
+    groups = df.select(text_key("t").alias("c"), "k").where("k is not null")
+    per_text = groups.groupBy("c").agg(F.count_distinct("k").alias("n"))
+    per_key = groups.groupBy("k").agg(F.count_distinct("c").alias("n"))
+    assert df.count() == len(texts) and df.where("k is null").count() == 1
+    assert per_text.where("n > 1").isEmpty() and per_key.where("n > 1").isEmpty()

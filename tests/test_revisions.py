@@ -129,6 +129,29 @@ def test_a_table_without_staged_postings_starts_empty(spark, tables, tmp_path):
     assert [r["job_id"] for r in rev.visible(table.events()).collect()] == ["E"]
 
 
+def test_ids_outside_ascii_meet_their_equals_in_every_order(spark, tmp_path):
+    spellings = ["cafe-1", "Café-1 ", "CAFÉ-1", "cafe-1"]
+    for i, order in enumerate([[0, 1, 2, 3], [1, 0, 2, 3], [1, 2, 3, 0], [2, 3, 1, 0]]):
+        table = CurrentPostings(spark, str(tmp_path / f"table{i}"), buckets=3)
+        table.start(spark.createDataFrame([posting(1, "other", 0, "o"), posting(2, spellings[order[0]], 0, "first")], STAGED_SCHEMA))
+        for version, n in enumerate(order[1:], 1):
+            one = spark.createDataFrame([revision(version, spellings[n], "upsert", version, f"v{version}")], REVISION_SCHEMA)
+            table.merge(rev.revision_events(one), version)
+        assert {(r["job_id"], r["company_name"]) for r in rev.visible(table.events()).collect()} == {("other", "o"), (spellings[order[-1]], "v3")}
+
+
+def test_a_first_batch_moves_the_staged_postings_once(spark, tables, tmp_path):
+    postings, revisions = tables
+    table = CurrentPostings(spark, str(tmp_path / "table"), buckets=2)
+    table.start(postings)
+    table.merge(rev.revision_events(revisions), 1)
+    assert {r["version"] for r in table.log().collect()} == {1}
+    unchanged = CurrentPostings(spark, str(tmp_path / "unchanged"), buckets=2)
+    unchanged.start(postings)
+    unchanged.settle()
+    assert {r["record_id"] for r in postings.collect()} == {r["_rec"] for r in unchanged.rows(unchanged.paths()).collect()}
+
+
 def test_dashboard_moves_postings_between_groups_across_a_restart(spark, tables, tmp_path):
     postings, revisions = tables
     feed, base, ckpt = tmp_path / "feed", str(tmp_path / "table"), str(tmp_path / "ckpt")
