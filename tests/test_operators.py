@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from jobstar.functions.text import text_key
 from jobstar.operators.keys import binary_text_key, competition_rank, dense_keys
 from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at
+from jobstar.plans.quality import primary_key_violations, suspected_rows
 from jobstar.plans.reports import mask_keys, superset_counts
+from jobstar.plans.warehouse import job_id_duplicates
 
 
 def _values(seed: int, n: int = 400):
@@ -115,3 +117,16 @@ def test_binary_keys_are_equal_exactly_where_the_collation_is(spark):
     per_key = groups.groupBy("k").agg(F.count_distinct("c").alias("n"))
     assert df.count() == len(texts) and df.where("k is null").count() == 1
     assert per_text.where("n > 1").isEmpty() and per_key.where("n > 1").isEmpty()
+
+
+def test_repeated_and_missing_keys_are_found_in_blocks_of_facts(spark):
+    links = [(k, s) for k in range(1, 300) for s in (1, 2)] + [(64, 2), (-1, 1), (None, 1), (None, 1), (200, None)]
+    bridge = spark.createDataFrame(links, "Job_Key long, Skill_Key long")
+    found = primary_key_violations({"Bridge_Skill_JobPosting": bridge}).collect()
+    assert sorted((r["key_value"], r["rows"]) for r in found) == [("200,NULL", 1), ("64,2", 2), ("NULL,1", 2)]
+    assert {r[0] // 64 for r in suspected_rows(bridge, ["Job_Key", "Skill_Key"]).where("Job_Key is not null").collect()} == {1, 3}
+
+
+def test_repeated_job_ids_are_counted_over_their_spellings(spark):
+    facts = spark.createDataFrame([("a",), ("A ",), ("á",), ("b",), ("c",), ("c",), (None,), (None,)], "job_id string")
+    assert sorted(tuple(r) for r in job_id_duplicates(facts).collect()) == [("A ", 3), ("c", 2)]
