@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from jobstar.functions.text import text_key
 from jobstar.operators.keys import binary_text_key, competition_rank, dense_keys
 from jobstar.operators.quantiles import lower_median, middle_median, quantiles_at
+from jobstar.plans.models import skill_profiles
 from jobstar.plans.quality import primary_key_violations, suspected_rows
 from jobstar.plans.reports import mask_keys, superset_counts
 from jobstar.plans.warehouse import job_id_duplicates
+from jobstar.schema import SKILL_COLUMNS
 
 
 def _values(seed: int, n: int = 400):
@@ -130,3 +132,9 @@ def test_repeated_and_missing_keys_are_found_in_blocks_of_facts(spark):
 def test_repeated_job_ids_are_counted_over_their_spellings(spark):
     facts = spark.createDataFrame([("a",), ("A ",), ("á",), ("b",), ("c",), ("c",), (None,), (None,)], "job_id string")
     assert sorted(tuple(r) for r in job_id_duplicates(facts).collect()) == [("A ", 3), ("c", 2)]
+
+
+def test_postings_with_the_same_skills_are_one_weighted_point(spark):
+    rows = [[1.0] * 18, [1.0] * 18, [0.0] * 18]
+    profiles = skill_profiles(spark.createDataFrame(rows, ", ".join(f"{c} double" for c in SKILL_COLUMNS)))
+    assert sorted((r[SKILL_COLUMNS[0]], r["postings"]) for r in profiles.collect()) == [(0.0, 1.0), (1.0, 2.0)]
