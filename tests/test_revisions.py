@@ -165,6 +165,23 @@ def test_dashboard_moves_postings_between_groups_across_a_restart(spark, tables,
     assert {(r["posting_year"], r["industry"].lower().rstrip(), r["postings"]) for r in got.collect()} == {tuple(r) for r in now.collect()}
 
 
+def test_dashboard_keeps_only_what_it_reads_and_goes_on_with_a_table_of_all_columns(spark, tables, tmp_path):
+    postings, revisions = tables
+    got = {}
+    for name in ["narrow", "whole"]:
+        feed, base, ckpt = tmp_path / f"feed-{name}", str(tmp_path / name), str(tmp_path / f"ckpt-{name}")
+        revisions.where("revision_id >= 13").write.parquet(str(feed / "part1"))
+        if name == "whole":
+            table = CurrentPostings(spark, base, figures=streams.market_figures)
+            streams.follow_revisions(table, postings, str(feed / "*"), ckpt)
+        else:
+            streams.market_dashboard(spark, postings, str(feed / "*"), base, ckpt)
+            assert not {"company_name", "skill_python"} & set(spark.read.parquet(f"{base}/rows").columns)
+        revisions.where("revision_id < 13").write.parquet(str(feed / "part2"))
+        got[name] = sorted(map(str, streams.market_dashboard(spark, postings, str(feed / "*"), base, ckpt).collect()))
+    assert got["narrow"] == got["whole"]
+
+
 def test_revision_dedup_stream(spark, tables, tmp_path):
     _, revisions = tables
     src = tmp_path / "src"
