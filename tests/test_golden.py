@@ -97,6 +97,27 @@ def test_distributed_paths_give_the_same_keys(spark):
     assert got == expected
 
 
+def test_facts_are_neither_sorted_by_a_looked_up_text_nor_in_ever_larger_parts(spark, monkeypatch, capsys):
+    """Long maps are hashed, and more postings are numbered in more parts; both leave the facts as they are."""
+    expected = collect(Warehouse(staged(spark)).fact_job_posting().select(*FACT_COLUMNS))
+    monkeypatch.setattr("jobstar.operators.dimension.MANY_SPELLINGS", 0)
+    monkeypatch.setattr("jobstar.plans.warehouse.SORTED_ROWS", 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        wh = Warehouse(staged(spark))
+        facts = wh.numbered_facts()
+        got, files = collect(facts.select(*FACT_COLUMNS)), facts.inputFiles()
+        capsys.readouterr()
+        wh.facts(keys=["company"]).explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == expected
+    assert len(files) > 2
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_every_violation_kind_is_reported_and_blocks_the_load(spark, tmp_path):
     from jobstar.plans.load import warehouse_load
 
