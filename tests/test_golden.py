@@ -118,6 +118,18 @@ def test_facts_are_neither_sorted_by_a_looked_up_text_nor_in_ever_larger_parts(s
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_facts_have_the_same_numbers_without_all_lookups(spark):
+    base = ("Tech", "Clerk", "Junior", "Growing", "1", D("0.5"), D("100"), D("1"), D("0.5"))
+    # Made-up postings without a job id, which only their places and companies put in order.
+    names = [("Peru", "b Ltd"), ("Kenya", "\u00c9cole"), ("peru ", "Zed"), ("Kenya", "eagle"), ("Kenya", "A Ltd"), ("Peru", "B LTD")]
+    wh = Warehouse(staged(spark, [(None, 2020, country, "South", company, *base) for country, company in names], {}))
+    whole = wh.numbered_facts(keep=["record_id"])
+    for keys in ([], ["industry", "company"], ["geography", "industry", "job_title", "seniority"]):
+        some = wh.numbered_facts(keep=["record_id"], keys=keys)
+        assert ("Company_Key" in some.columns) == ("company" in keys)
+        assert collect(some.select("Job_Key", "record_id")) == collect(whole.select("Job_Key", "record_id"))
+
+
 def test_every_violation_kind_is_reported_and_blocks_the_load(spark, tmp_path):
     from jobstar.plans.load import warehouse_load
 
